@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -110,6 +111,26 @@ def encoding_stages(categories: list[str], numerics: list[str],
     return stages
 
 
+def fit_encoding(df: DataFrame, categories: list[str], numerics: list[str],
+                 final_stages: list | None = None, features_col: str = "features") -> PipelineModel:
+    """Fit indexer, encoder, assembler (and ``final_stages``, such as a model).
+
+    The indexer is fitted first; a category column that learned no level (all
+    null in training) adds nothing to the vector and is left out of the
+    encoder, which cannot encode a column with no levels. Its values, like any
+    unseen value, would encode as all zeros anyway.
+    """
+    if not categories:
+        stages = encoding_stages([], numerics, features_col) + list(final_stages or [])
+        return Pipeline(stages=stages).fit(df)
+    indexer = encoding_stages(categories, numerics, features_col)[0].fit(df)
+    kept = [c for c, labels in zip(categories, indexer.labelsArray) if len(labels) > 0]
+    rest = encoding_stages(kept, numerics, features_col)[1:] if kept else \
+        encoding_stages([], numerics, features_col)
+    fitted = Pipeline(stages=rest + list(final_stages or [])).fit(indexer.transform(df))
+    return PipelineModel(stages=[indexer] + fitted.stages)
+
+
 def pixel_assembler(pixels: list[str], features_col: str = "features") -> VectorAssembler:
     """Pack pixel columns into one vector in the given (numeric) order, unscaled.
 

@@ -10,7 +10,7 @@ queries whose result SQL can state.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +19,8 @@ from tablelearn.operators.features import (
     INDEX_SUFFIX,
     VECTOR_SUFFIX,
     category_vocabulary as vocabulary_of,
-    encoding_stages,
     feature_roles as roles_of,
+    fit_encoding,
     nonzero_entries,
 )
 from tablelearn.operators.impute import GroupMeanImputer
@@ -282,7 +282,7 @@ def _fitted_encoding(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     """Cleaning and encoding fitted on the cleaned sales."""
     cleaning, cleaned = clean_sales(tables.house_sales(spark, data_dir))
     roles = roles_of(cleaned.schema, exclude=[P.ID, P.LABEL])
-    encoding = Pipeline(stages=encoding_stages(roles.categories, roles.numerics)).fit(cleaned)
+    encoding = fit_encoding(cleaned, roles.categories, roles.numerics)
     return cleaning, encoding, roles.categories, roles.numerics
 
 
@@ -303,9 +303,10 @@ def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot entries of listings' categories: one row per known value."""
     encoded, encoding, cats = _encoded_listings(spark, data_dir)
     indexer = encoding.stages[0]
-    slots = spark.createDataFrame(
-        [(c, len(labels)) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)],
-        "column_name string, num_slots int")
+    learned = [(c, len(labels)) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)
+               if len(labels) > 0]
+    cats = [c for c, _ in learned]
+    slots = spark.createDataFrame(learned, "column_name string, num_slots int")
     wide = encoded.select(P.ID, *[F.col(c + VECTOR_SUFFIX).alias(c) for c in cats])
     long = wide.unpivot([P.ID], cats, "column_name", "vec")
     entries = nonzero_entries(long, [P.ID, "column_name"], "vec")

@@ -34,7 +34,7 @@ from tablelearn.operators.clean import (
     SumColumns,
     filter_outliers,
 )
-from tablelearn.operators.features import FeatureRoles, encoding_stages, feature_roles
+from tablelearn.operators.features import FeatureRoles, feature_roles, fit_encoding
 from tablelearn.operators.impute import GroupMeanImputer
 from tablelearn.operators.split import keyed_split
 from tablelearn.plans import house_presets as P
@@ -115,8 +115,7 @@ def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceM
     try:
         lr = LinearRegression(featuresCol="features", labelCol=P.LABEL,
                               predictionCol="prediction", **(elastic_net or P.ELASTIC_NET))
-        encoding = Pipeline(stages=encoding_stages(roles.categories, roles.numerics) + [lr])
-        fitted = encoding.fit(cleaned)
+        fitted = fit_encoding(cleaned, roles.categories, roles.numerics, [lr])
     finally:
         cleaned.unpersist()
     return PriceModel(PipelineModel(stages=cleaning.stages + fitted.stages), roles)

@@ -38,9 +38,25 @@ DIGIT_KEY = "ImageId"
 NUM_PIXELS = 28 * 28
 
 
+_TYPES = {
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "FLOAT": T.FloatType(),
+    "DOUBLE": T.DoubleType(),
+    "STRING": T.StringType(),
+}
+
+
 def house_sales_schema() -> T.StructType:
-    """Schema of labeled sales: the 81 fields with the SalePrice label last."""
-    return T._parse_datatype_string(HOUSE_SALES_DDL)
+    """Schema of labeled sales: the 81 fields with the SalePrice label last.
+
+    Built without a Spark session, so it can be used at import time.
+    """
+    fields = []
+    for column in HOUSE_SALES_DDL.split(", "):
+        name, type_name = column.rsplit(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name]))
+    return T.StructType(fields)
 
 
 def house_listings_schema() -> T.StructType:
