@@ -173,13 +173,14 @@ _ASSEMBLED_CTE = (
 
 # Non-zero entries of each listing's assembled vector: numerics, then indicators.
 LISTING_FEATURE_ENTRIES_SQL = (
-    _ASSEMBLED_CTE + "SELECT Id, CAST(slot AS INTEGER) AS slot, value FROM entries WHERE value <> 0"
+    _ASSEMBLED_CTE + "SELECT Id, CAST(slot AS INTEGER) AS slot, value FROM entries "
+    "WHERE value IS DISTINCT FROM 0"
 )
 
 # The same entries for the five listings with the smallest Id.
 FIRST_FIVE_LISTING_FEATURES_SQL = (
     _ASSEMBLED_CTE + "SELECT Id, CAST(slot AS INTEGER) AS slot, value FROM entries "
-    "WHERE value <> 0 AND Id IN (SELECT Id FROM house_listings ORDER BY Id LIMIT 5)"
+    "WHERE value IS DISTINCT FROM 0 AND Id IN (SELECT Id FROM house_listings ORDER BY Id LIMIT 5)"
 )
 
 _LINE_ROWS_CTE = f"""
