@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +21,13 @@ from tablelearn.operators.features import nonzero_entries, pixel_assembler
 from tablelearn.operators.forest import (
     ForestConfig,
     class_scores,
-    cross_validate,
     fit_each,
     forest_pipeline,
+    forest_stage,
+    pack_features,
+    random_forest,
+    tune_packed,
+    with_assembler,
 )
 from tablelearn.operators.metrics import accuracy, class_report
 from tablelearn.operators.split import content_split, with_fold
@@ -66,11 +72,27 @@ def configs_from_table(df: DataFrame, grid_only: bool = False) -> list[ForestCon
 
 
 def tune(train: DataFrame, grid: list[ForestConfig] | None = None) -> CrossValidatorModel:
-    """Cross-validate the grid on the training rows and refit the best."""
+    """Cross-validate the grid on the training rows and refit the best.
+
+    Candidates are tried in (depth, trees) order, so a tie goes to the
+    smaller depth.
+    """
     grid = sorted(grid or GRID, key=lambda c: (c.max_depth, c.num_trees, c.name))
-    pipeline = forest_pipeline(PIXELS, grid[0], DIGIT_LABEL, FOREST_SEED)
-    return cross_validate(with_folds(train), pipeline, grid, DIGIT_LABEL, "fold",
-                          NUM_FOLDS, PARALLELISM, seed=FOLD_SEED)
+    packed = pack_features(with_folds(train), PIXELS, [DIGIT_LABEL, "fold"])
+    try:
+        return tune_packed(packed, PIXELS, grid, DIGIT_LABEL, "fold", FOREST_SEED,
+                           NUM_FOLDS, PARALLELISM, cv_seed=FOLD_SEED)
+    finally:
+        packed.unpersist()
+
+
+def fit_forest(train: DataFrame, config: ForestConfig = DEFAULT_FOREST):
+    """Fit one forest on packed training rows; returns a raw-row scoring pipeline."""
+    packed = pack_features(train, PIXELS, [DIGIT_LABEL])
+    try:
+        return with_assembler(PIXELS, random_forest(config, DIGIT_LABEL, FOREST_SEED).fit(packed))
+    finally:
+        packed.unpersist()
 
 
 def label_images(model, images: DataFrame) -> DataFrame:
@@ -169,16 +191,27 @@ def digit_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constant_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pixel column: range, non-zero rows, and whether it never changes."""
-    images = tables.digit_images(spark, data_dir).select(*PIXELS)
-    long = images.unpivot([], PIXELS, "pixel", "v")
-    stats = long.groupBy("pixel").agg(
-        F.min("v").alias("value_min"), F.max("v").alias("value_max"),
-        F.count(F.when(F.col("v") != 0, 1)).cast("bigint").alias("nonzero_rows"))
-    return stats.select(
-        "pixel", F.substring("pixel", 6, 4).cast("int").alias("slot"),
-        "value_min", "value_max", "nonzero_rows",
-        (F.col("value_min") == F.col("value_max")).alias("is_constant"))
+    """Per pixel column: range, non-zero rows, and whether it never changes.
+
+    The pixels are packed into one vector and summarized by MLlib's
+    vectorized ``Summarizer`` in a single aggregation (partial per task, then
+    merged), instead of unpivoting 784 columns into 784 rows per image.
+    """
+    images = tables.digit_images(spark, data_dir)
+    packed = pixel_assembler(PIXELS).transform(images)
+    summary = packed.select(
+        Summarizer.metrics("min", "max", "numNonZeros").summary(F.col("features")).alias("s"))
+    stats = summary.select(
+        F.arrays_zip(vector_to_array("s.min").alias("lo"), vector_to_array("s.max").alias("hi"),
+                     vector_to_array("s.numNonZeros").alias("nz")).alias("z"))
+    per_slot = stats.select(F.posexplode("z").alias("slot", "v"))
+    return per_slot.select(
+        F.concat(F.lit("pixel"), F.col("slot").cast("string")).alias("pixel"),
+        F.col("slot").cast("int").alias("slot"),
+        F.col("v.lo").cast("int").alias("value_min"),
+        F.col("v.hi").cast("int").alias("value_max"),
+        F.col("v.nz").cast("bigint").alias("nonzero_rows"),
+        (F.col("v.lo") == F.col("v.hi")).alias("is_constant"))
 
 
 def conflicting_digit_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,16 +237,14 @@ def fit_digit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default forest on the training images; label, probability, prediction
     for every held-out image."""
     train, held = split_images(tables.digit_images(spark, data_dir))
-    model = forest_pipeline(PIXELS, DEFAULT_FOREST, DIGIT_LABEL, FOREST_SEED).fit(train)
-    return class_scores(model, held, [DIGIT_LABEL]).drop("votes")
+    return class_scores(fit_forest(train), held, [DIGIT_LABEL]).drop("votes")
 
 
 def digit_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes, probabilities and class of every query image from a default
     forest fitted on all labeled images."""
     images, queries = tables.digit_images(spark, data_dir), tables.digit_queries(spark, data_dir)
-    model = forest_pipeline(PIXELS, DEFAULT_FOREST, DIGIT_LABEL, FOREST_SEED).fit(images)
-    return class_scores(model, queries, [DIGIT_KEY])
+    return class_scores(fit_forest(images), queries, [DIGIT_KEY])
 
 
 def digit_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,20 +271,34 @@ def digit_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_forest_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of every named forest setting."""
+    """Held-out accuracy of every named forest setting.
+
+    Training and held-out rows are packed once; the forests are fitted a few
+    at a time on the same persisted rows and scored in one union and one
+    aggregation.
+    """
     train, held = split_images(tables.digit_images(spark, data_dir))
     configs = configs_from_table(tables.forest_configs(spark, data_dir))
-    pipeline = forest_pipeline(PIXELS, configs[0], DIGIT_LABEL, FOREST_SEED)
-    models = fit_each(train, pipeline, configs, PARALLELISM)
-    scored = None
-    for c, m in zip(configs, models):
-        part = m.transform(held).select(
-            F.lit(c.name).alias("config_name"), F.lit(c.num_trees).alias("num_trees"),
-            F.lit(c.max_depth).alias("max_depth"),
-            (F.col("prediction") == F.col(DIGIT_LABEL)).cast("double").alias("hit"))
-        scored = part if scored is None else scored.unionByName(part)
-    return scored.groupBy("config_name", "num_trees", "max_depth").agg(
-        F.avg("hit").alias("accuracy"))
+    rf = random_forest(configs[0], DIGIT_LABEL, FOREST_SEED)
+    packed_train = pack_features(train, PIXELS, [DIGIT_LABEL])
+    packed_held = pack_features(held, PIXELS, [DIGIT_LABEL])
+    try:
+        models = fit_each(packed_train, rf, configs, PARALLELISM)
+        scored = None
+        for c, m in zip(configs, models):
+            part = m.transform(packed_held).select(
+                F.lit(c.name).alias("config_name"), F.lit(c.num_trees).alias("num_trees"),
+                F.lit(c.max_depth).alias("max_depth"),
+                (F.col("prediction") == F.col(DIGIT_LABEL)).cast("double").alias("hit"))
+            scored = part if scored is None else scored.unionByName(part)
+        # Seven configs: the result is tiny; materialise it before unpersisting.
+        rows = scored.groupBy("config_name", "num_trees", "max_depth").agg(
+            F.avg("hit").alias("accuracy")).collect()
+    finally:
+        packed_train.unpersist()
+        packed_held.unpersist()
+    return spark.createDataFrame(
+        rows, "config_name string, num_trees int, max_depth int, accuracy double")
 
 
 def digit_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,12 @@ def clean_sales(sales: DataFrame) -> tuple[PipelineModel, DataFrame]:
 
 @dataclass
 class PriceModel:
-    """A fitted house-price pipeline and the feature roles it was built with."""
+    """A fitted house-price pipeline, the feature roles it was built with, and
+    its in-sample figures (mse, r2, n over the rows it was fitted on)."""
 
     pipeline: PipelineModel
     roles: FeatureRoles
+    training: dict
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self.pipeline.transform(rows)
@@ -105,20 +107,35 @@ def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceM
     """Fit cleaning, encoding and the elastic net on labeled training rows.
 
     ``train`` should already be outlier-filtered. Roles come from the cleaned
-    schema: text columns are categories, float columns numeric features.
+    schema: text columns are categories, float columns numeric features. The
+    assembled training vectors are computed once and kept (memory, then disk)
+    for the solver's passes and the in-sample metrics, since encoding dozens
+    of category columns costs more than the solver itself.
     """
     cleaning = fit_cleaning(train)
-    cleaned = cleaning.transform(train)
-    roles = feature_roles(cleaned.schema, exclude=[P.ID, P.LABEL])
-    # The indexer's counting pass and the solver's moment pass both read it.
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaning.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    features = None
     try:
+        roles = feature_roles(cleaned.schema, exclude=[P.ID, P.LABEL])
+        encoding = fit_encoding(cleaned, roles.categories, roles.numerics)
+        features = encoding.transform(cleaned).select(
+            "features", F.col(P.LABEL).cast("double").alias(P.LABEL)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         lr = LinearRegression(featuresCol="features", labelCol=P.LABEL,
                               predictionCol="prediction", **(elastic_net or P.ELASTIC_NET))
-        fitted = fit_encoding(cleaned, roles.categories, roles.numerics, [lr])
+        regression = lr.fit(features)
+        fitted = regression.transform(features)
+        y, p = F.col(P.LABEL), F.col("prediction")
+        row = fitted.agg(F.avg((p - y) * (p - y)).alias("mse"), F.var_pop(y).alias("var"),
+                         F.count(F.lit(1)).alias("n")).first()
     finally:
+        if features is not None:
+            features.unpersist()
         cleaned.unpersist()
-    return PriceModel(PipelineModel(stages=cleaning.stages + fitted.stages), roles)
+    r2 = 1.0 - row["mse"] / row["var"] if row["var"] else float("nan")
+    training = {"mse": row["mse"], "r2": r2, "n": int(row["n"])}
+    return PriceModel(PipelineModel(stages=cleaning.stages + encoding.stages + [regression]),
+                      roles, training)
 
 
 def load_price_model(path: str) -> PipelineModel:
@@ -131,38 +148,28 @@ def price_rows(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(F.col(P.ID), F.col("prediction").alias(P.LABEL))
 
 
-def holdout_metrics(model: PipelineModel, fitted_rows: DataFrame, held_out: DataFrame) -> DataFrame:
-    """The four figures of the workflow in one pass over both sides.
-
-    rmse and log_rmse (with log_excluded) on held-out rows; train_mse and
-    train_r2 on the rows the model was fitted on; n_train, n_held_out.
-    """
+def holdout_metrics(model: PriceModel, held_out: DataFrame) -> DataFrame:
+    """The four figures of the workflow: rmse and log_rmse (with log_excluded)
+    over held-out rows in one pass, and the model's in-sample train_mse and
+    train_r2 over the rows it was fitted on, with n_train and n_held_out."""
     y, p = F.col(P.LABEL).cast("double"), F.col("prediction")
-    both = (
-        model.transform(fitted_rows).select(y.alias("y"), p.alias("p"), F.lit(True).alias("train"))
-        .unionByName(
-            model.transform(held_out).select(y.alias("y"), p.alias("p"), F.lit(False).alias("train")))
-    )
-    train, held = F.col("train"), ~F.col("train")
-    err2 = (F.col("p") - F.col("y")) ** 2
-    positive = (F.col("p") > 0) & (F.col("y") > 0)
-    agg = both.agg(
-        F.avg(F.when(held, err2)).alias("held_mse"),
-        F.avg(F.when(held & positive, (F.log("p") - F.log("y")) ** 2)).alias("held_msle"),
-        F.count(F.when(held & ~positive, 1)).alias("log_excluded"),
-        F.avg(F.when(train, err2)).alias("train_mse"),
-        F.var_pop(F.when(train, F.col("y"))).alias("train_var"),
-        F.count(F.when(train, 1)).alias("n_train"),
-        F.count(F.when(held, 1)).alias("n_held_out"),
+    err2 = (p - y) * (p - y)
+    positive = (p > 0) & (y > 0)
+    held = model.predict(held_out).agg(
+        F.avg(err2).alias("mse"),
+        F.avg(F.when(positive, (F.log(p) - F.log(y)) ** 2)).alias("msle"),
+        F.count(F.when(~positive, 1)).alias("log_excluded"),
+        F.count(F.lit(1)).alias("n"),
     )
-    return agg.select(
-        F.sqrt("held_mse").alias("rmse"),
-        F.sqrt("held_msle").alias("log_rmse"),
+    t = model.training
+    return held.select(
+        F.sqrt("mse").alias("rmse"),
+        F.sqrt("msle").alias("log_rmse"),
         F.col("log_excluded").cast("bigint").alias("log_excluded"),
-        F.col("train_mse"),
-        (F.lit(1.0) - F.col("train_mse") / F.col("train_var")).alias("train_r2"),
-        F.col("n_train").cast("bigint").alias("n_train"),
-        F.col("n_held_out").cast("bigint").alias("n_held_out"),
+        F.lit(t["mse"]).cast("double").alias("train_mse"),
+        F.lit(t["r2"]).cast("double").alias("train_r2"),
+        F.lit(t["n"]).cast("bigint").alias("n_train"),
+        F.col("n").cast("bigint").alias("n_held_out"),
     )
 
 
@@ -194,7 +201,7 @@ def run_house_price_job(spark: SparkSession, sales: DataFrame, listings: DataFra
     train, held_out = split_sales(sales)
     fitted_rows = drop_outliers(train)
     model = fit_price_model(fitted_rows)
-    metrics = holdout_metrics(model.pipeline, fitted_rows, held_out)
+    metrics = holdout_metrics(model, held_out)
     held = model.predict(held_out).select(P.ID, P.LABEL, "prediction")
     predictions = price_rows(model.pipeline, listings)
     model_path = predictions_path = None
