@@ -35,3 +35,27 @@ def save_model(model: MLWritable, path: str) -> None:
     Errors propagate: a failed save fails the job instead of printing a message.
     """
     model.write().overwrite().save(path)
+
+
+def read_house_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labeled house sales from headed CSV (81 fields bound by position)."""
+    from tablelearn.sources.schemas import house_sales_schema
+    return read_csv(spark, path, house_sales_schema())
+
+
+def read_house_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Homes to price from headed CSV: the sales fields without SalePrice."""
+    from tablelearn.sources.schemas import house_listings_schema
+    return read_csv(spark, path, house_listings_schema())
+
+
+def read_digit_images_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labeled images from headed CSV: label, then pixel0 ... pixel783."""
+    from tablelearn.sources.schemas import digit_images_schema
+    return read_csv(spark, path, digit_images_schema())
+
+
+def read_digit_queries_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Images to classify from headed CSV: ImageId, then the pixels."""
+    from tablelearn.sources.schemas import digit_queries_schema
+    return read_csv(spark, path, digit_queries_schema())
