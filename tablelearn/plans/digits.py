@@ -270,6 +270,17 @@ def digit_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_report(model.transform(held), DIGIT_LABEL)
 
 
+def digit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out confusion counts of the tuned classifier: one row per (true
+    label, predicted label) pair that occurs, with its row count."""
+    train, held = split_images(tables.digit_images(spark, data_dir))
+    model = tune(train)
+    return model.transform(held).groupBy(
+        F.col(DIGIT_LABEL).cast("int").alias("label"),
+        F.col("prediction").cast("int").alias("predicted"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def compare_forest_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of every named forest setting.
 

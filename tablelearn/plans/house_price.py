@@ -202,7 +202,7 @@ def run_house_price_job(spark: SparkSession, sales: DataFrame, listings: DataFra
     fitted_rows = drop_outliers(train)
     model = fit_price_model(fitted_rows)
     metrics = holdout_metrics(model, held_out)
-    held = model.predict(held_out).select(P.ID, P.LABEL, "prediction")
+    held = model.predict(held_out).select(P.ID, P.NEIGHBORHOOD, P.LABEL, "prediction")
     predictions = price_rows(model.pipeline, listings)
     model_path = predictions_path = None
     if output_dir is not None:
@@ -251,7 +251,22 @@ def price_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Id, actual SalePrice and prediction of every held-out sale row."""
     run = run_house_price_job(spark, tables.house_sales(spark, data_dir),
                               tables.house_listings(spark, data_dir))
-    return run.held_out
+    return run.held_out.select(P.ID, P.LABEL, "prediction")
+
+
+def price_error_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the house-price model per neighborhood: rows, rmse,
+    mean error (prediction minus price) and mean absolute percentage error,
+    to see where the model is biased. A null neighborhood is its own group."""
+    run = run_house_price_job(spark, tables.house_sales(spark, data_dir),
+                              tables.house_listings(spark, data_dir))
+    err = F.col("prediction") - F.col(P.LABEL)
+    return run.held_out.groupBy(P.NEIGHBORHOOD).agg(
+        F.count(F.lit(1)).alias("held_out_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("mean_error"),
+        F.avg(F.when(F.col(P.LABEL) != 0, F.abs(err) / F.abs(F.col(P.LABEL)))).alias("mape"),
+    )
 
 
 def price_elastic_net_fit(spark: SparkSession, data_dir: str) -> DataFrame:
