@@ -22,8 +22,6 @@ from tablelearn.operators.forest import (
     ForestConfig,
     class_scores,
     fit_each,
-    forest_pipeline,
-    forest_stage,
     pack_features,
     random_forest,
     tune_packed,
@@ -50,7 +48,10 @@ DEFAULT_FOREST = ForestConfig("baseline", num_trees=20, max_depth=5)
 GRID = [ForestConfig(f"grid_d{d}", num_trees=50, max_depth=d) for d in (5, 10, 15, 20)]
 
 NUM_FOLDS = 3
-PARALLELISM = 3
+# Fits run at the same time within a fold: one per grid candidate. A fit on a
+# few thousand rows leaves most of the cluster idle between its small jobs, so
+# overlapping candidates shortens the search without changing any result.
+PARALLELISM = len(GRID)
 
 
 def split_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -34,7 +34,6 @@ from tablelearn.sources import tables
 # ------------------------------------------------------------ SQL building blocks
 
 _CATS = P.sales_category_columns()
-_TEXT = P.sales_text_columns()
 _NUMS = P.sales_numeric_columns()
 
 

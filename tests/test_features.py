@@ -80,3 +80,12 @@ def test_rank_within_groups_restarts_per_group(spark):
     df = spark.createDataFrame(rows, "g string, v int").repartition(3)
     got = sorted(tuple(r) for r in rank_within_groups(df, "g", [F.col("v")], "r").collect())
     assert got == [("a", 1, 0), ("a", 3, 1), ("a", 5, 2), ("b", 2, 0), ("b", 7, 1)]
+
+
+def test_level_guard_fails_instead_of_dropping(spark):
+    from tablelearn.operators.features import TooManyLevels, fit_encoding
+    df = spark.createDataFrame([(f"id{i}", 1.0) for i in range(20)], "c string, x float")
+    with pytest.raises(TooManyLevels):
+        fit_encoding(df, ["c"], ["x"], max_levels=10)
+    model = fit_encoding(df, ["c"], ["x"], max_levels=20)
+    assert model.transform(df).first().features.size == 1 + 20

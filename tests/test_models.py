@@ -1,6 +1,5 @@
 """House-price and digit models: laws their outputs must obey, save/reload."""
 
-import glob
 import math
 import os
 
@@ -59,8 +58,8 @@ def test_house_model_reloads_and_rescoring_matches(spark, house_run):
 
 
 def test_house_job_keeps_listings_with_unknown_levels(spark, scratch):
-    sales = spark.createDataFrame([], "Id bigint").limit(0)
-    del sales  # built below from the real schema
+    # Made-up sales: two neighborhoods, some NA zoning; listings with an unseen
+    # neighborhood and zoning, and one with nulls there.
     from tablelearn.sources.schemas import house_sales_schema
     schema = house_sales_schema()
     rows = []

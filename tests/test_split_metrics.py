@@ -7,7 +7,6 @@ import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import functions as F
 
 from tablelearn.operators.linear import fit_elastic_net_line
 from tablelearn.operators.metrics import class_report, regression_metrics
