@@ -31,9 +31,10 @@ from tablelearn.session import checkpoint_root
 
 _MEAN = "__tl_group_mean"
 
-# Above this many groups the learned means are joined without a broadcast hint
-# and the optimizer (with adaptive execution) picks the strategy.
-BROADCAST_GROUP_LIMIT = 2_000_000
+# Up to this many groups (a few MB of keys and means) the learned means are
+# broadcast to every task; above it they are joined without a hint and the
+# optimizer, with adaptive execution, picks the strategy from runtime sizes.
+BROADCAST_GROUP_LIMIT = 100_000
 
 
 class _GroupMeanParams(Params):

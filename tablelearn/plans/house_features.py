@@ -264,8 +264,13 @@ def total_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role of every cleaned sale column: category, numeric or unused."""
-    _, cleaned = clean_sales(tables.house_sales(spark, data_dir))
+    """Role of every cleaned sale column: category, numeric or unused.
+
+    Roles depend only on the cleaned column types, not on the rows, so the
+    cleaning is fitted on an empty frame (the optimizer drops the scan).
+    """
+    none = tables.house_sales(spark, data_dir).where(F.lit(False))
+    _, cleaned = clean_sales(none)
     roles = roles_of(cleaned.schema, exclude=[P.ID, P.LABEL])
     schema = cleaned.drop(P.ID, P.LABEL).schema
     return roles.table(spark, schema)
