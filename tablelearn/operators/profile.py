@@ -118,12 +118,19 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows: rows, distinct_rows (all columns, nulls
     equal) and kind (exact when every copy is identical, else conflict).
 
-    Keys are counted first on the key column alone; only rows of repeated keys
-    are then grouped on their full content.
+    Keys are counted first on the key column alone (a shuffle of keys only);
+    only rows of repeated keys are then grouped on their full content. That
+    grouping is keyed by one struct of the whole row, not by the key column:
+    a join partitioned by the key does not satisfy it, so the rows are
+    pre-aggregated (exact copies collapse in each task) and shuffled by
+    content. A key holding a third of all rows is then spread over many
+    tasks, and adaptive execution may split its partition of the join.
     """
     repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
     copies = df.join(repeated.select(key), key, "left_semi")
-    versions = copies.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    whole_row = F.struct(*[F.col(c) for c in df.columns]).alias("__tl_row")
+    versions = copies.groupBy(whole_row).agg(F.count(F.lit(1)).alias("n")).select(
+        F.col(f"__tl_row.{key}").alias(key), "n")
     per_key = versions.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
