@@ -111,3 +111,13 @@ def test_fill_then_total_counts_null_basement_as_zero(spark):
     assert out.first().t == 3.0
     assert not math.isnan(out.first().t)
     assert out.where(F.col("t").isNull()).count() == 0
+
+
+def test_duplicate_keys_with_a_hot_key(spark):
+    from tablelearn.operators.profile import duplicate_keys
+    # Made-up rows: key 1 holds most rows (copies plus one other version with a
+    # null), key 2 is a plain repeat, key 3 is unique.
+    rows = [(1, "a", 1.0)] * 300 + [(1, None, 1.0)] * 5 + [(2, "b", 2.0)] * 2 + [(3, "c", 3.0)]
+    df = spark.createDataFrame(rows, "Id long, s string, x double").repartition(7)
+    got = sorted(tuple(r) for r in duplicate_keys(df, "Id").collect())
+    assert got == [(1, 305, 2, "conflict"), (2, 2, 1, "exact")]
