@@ -36,7 +36,7 @@ from tablelearn.sources.schemas import DIGIT_KEY, DIGIT_LABEL, pixel_columns
 
 PIXELS = pixel_columns()
 
-# Fixed seeds (the values the original run's saved forest and folds used).
+# Fixed seeds, so forests, folds and the split repeat from run to run.
 FOREST_SEED = 207336481
 FOLD_SEED = -1191137437
 SPLIT_SEED = 1

@@ -1,9 +1,8 @@
 """Settings of the house-price workflow.
 
-These are the values the original workflow hard-coded: which text marks a
-missing category and what replaces it, which figures default to 0, how the
-total area is formed, which column is dropped, the outlier bounds and the
-elastic-net settings.
+Which text marks a missing category and what replaces it, which figures
+default to 0, how the total area is formed, which column is dropped, the
+outlier bounds and the elastic-net settings.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ columns), the category indexer and one-hot encoder, the assembler and the
 linear model. Scoring a listing therefore never refits anything, whether in
 batch, after a reload or in a stream.
 
-Departures from the original workflow, on purpose:
+Design choices:
 
 * The split comes first, by a hash of ``Id``, so means, vocabularies and the
   model learn from training rows only and all rows of an Id share one side.
@@ -44,7 +44,8 @@ from tablelearn.sources.files import read_csv, save_model, write_csv
 
 
 def cleaning_stages() -> list:
-    """The preset cleaning as pipeline stages, in the original order of work."""
+    """The preset cleaning as pipeline stages: frontage, dropped columns, zero
+    fills, sentinel levels, then the total area (which needs the filled basement)."""
     return [
         GroupMeanImputer(inputCol=P.FRONTAGE, groupCol=P.NEIGHBORHOOD),
         DropColumns(inputCols=P.DROPPED),
