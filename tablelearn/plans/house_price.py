@@ -104,6 +104,22 @@ class PriceModel:
         return names
 
 
+class NullFeatureError(ValueError):
+    """Training rows hold nulls in numeric features; rows are never skipped."""
+
+
+def require_numeric_features(rows: DataFrame, numerics: list[str]) -> None:
+    """Fail with the offending columns and counts when a numeric feature is
+    null in any row (one aggregation), instead of skipping rows or failing
+    later inside the assembler."""
+    if not numerics:
+        return
+    counts = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in numerics]).first()
+    bad = {c: counts[c] for c in numerics if counts[c]}
+    if bad:
+        raise NullFeatureError(f"null numeric features in training rows: {bad}")
+
+
 def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceModel:
     """Fit cleaning, encoding and the elastic net on labeled training rows.
 
@@ -118,6 +134,7 @@ def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceM
     features = None
     try:
         roles = feature_roles(cleaned.schema, exclude=[P.ID, P.LABEL])
+        require_numeric_features(cleaned, roles.numerics)
         encoding = fit_encoding(cleaned, roles.categories, roles.numerics)
         features = encoding.transform(cleaned).select(
             "features", F.col(P.LABEL).cast("double").alias(P.LABEL)

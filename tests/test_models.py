@@ -124,3 +124,9 @@ def test_tuning_picks_the_best_mean_and_reloads(spark, data_root, scratch):
     a = D.label_images(model, queries).collect()
     b = D.label_images(again, queries).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_null_numeric_feature_fails_training_with_names(spark, data_root):
+    d = f"{data_root}/odd"
+    with pytest.raises(H.NullFeatureError, match="LotArea"):
+        H.run_house_price_job(spark, tables.house_sales(spark, d), tables.house_listings(spark, d))
