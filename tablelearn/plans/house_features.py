@@ -219,9 +219,57 @@ FROM p
 """
 
 
+# Sale rows kept by the outlier rule (unknown tests drop the row).
+KEPT_SALES_SQL = f"""
+SELECT Id, GrLivArea, SalePrice FROM house_sales
+WHERE NOT (GrLivArea > {P.OUTLIER_MAX_AREA} AND SalePrice < {P.OUTLIER_MIN_PRICE})
+"""
+
+# Listings with the ten garage, basement and veneer figures null -> 0, types kept.
+LISTING_ZERO_FILLS_SQL = f"SELECT Id, {_ZERO_FILLS} FROM house_listings"
+
+# Listings inner-joined to the neighborhood frontage means learned from sales.
+LISTING_FRONTAGE_MEAN_JOIN_SQL = """
+WITH m AS (
+  SELECT Neighborhood, avg(CAST(LotFrontage AS DOUBLE)) AS AvgLotFrontage
+  FROM house_sales WHERE Neighborhood IS NOT NULL
+  GROUP BY Neighborhood HAVING count(LotFrontage) > 0
+)
+SELECT l.Id, l.Neighborhood, m.AvgLotFrontage FROM house_listings l JOIN m USING (Neighborhood)
+"""
+
+
 # ------------------------------------------------------------------- queries
 
 
+def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows the training keeps: not (living area above 4000 and price
+    below 300,000); a row whose test is unknown is dropped. The predicate is
+    pushed into the Parquet scan."""
+    sales = tables.house_sales(spark, data_dir).select(P.ID, P.OUTLIER_AREA, P.LABEL)
+    return drop_outliers(sales)
+
+
+def zero_fill_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with the garage, basement and veneer figures whose null means
+    "none" set to 0, each column keeping its type."""
+    listings = tables.house_listings(spark, data_dir).select(P.ID, *P.ZERO_FILL)
+    return FillNulls(inputCols=P.ZERO_FILL, value=0.0).transform(listings)
+
+
+def frontage_mean_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings inner-joined to their neighborhood's learned mean frontage:
+    a listing whose neighborhood is null, unseen or has no known frontage has
+    no row, which is why the imputer falls back to the overall mean instead."""
+    sales, listings = tables.house_sales(spark, data_dir), tables.house_listings(spark, data_dir)
+    model = GroupMeanImputer(inputCol=P.FRONTAGE, groupCol=P.NEIGHBORHOOD,
+                             outputCol="AvgLotFrontage", unmatched="drop").fit(sales)
+    # With every listing frontage treated as unknown, the filled value is the mean.
+    rows = listings.select(P.ID, P.NEIGHBORHOOD, F.lit(None).cast("float").alias(P.FRONTAGE))
+    return model.transform(rows).select(P.ID, P.NEIGHBORHOOD, "AvgLotFrontage")
+
+
+
 def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of the 90/10 split for each distinct sale Id (a hash of the Id)."""
     ids = tables.house_sales(spark, data_dir).select(P.ID).distinct()

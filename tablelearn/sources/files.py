@@ -26,7 +26,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     outputs that a consumer needs as one file.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # The writer trims blanks by default, which would merge text levels such
+    # as "VinylSd " and "VinylSd"; values are written as they are.
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def save_model(model: MLWritable, path: str) -> None:
