@@ -23,7 +23,7 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.operators.clean import ReplaceSentinel
@@ -175,7 +175,7 @@ def column_modes(df: DataFrame, columns: list[str], sentinel: str | None = "NA")
     and counted with a partial aggregation, so a dominant level costs one row
     per task before the shuffle.
     """
-    spark = SparkSession.getActiveSession()
+    spark = df.sparkSession
     long = df.select(*columns).unpivot([], columns, "column_name", "level").where(
         F.col("level").isNotNull()
     )

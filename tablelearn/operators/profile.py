@@ -8,7 +8,7 @@ the shuffle, and no column is scanned more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,7 +44,7 @@ def column_profile(df: DataFrame, sentinel: str | None = "NA") -> DataFrame:
     ``na_text_count`` counts values equal to ``sentinel`` in text columns and
     is null for other types. ``distinct_values`` counts distinct non-null values.
     """
-    spark = SparkSession.getActiveSession()
+    spark = df.sparkSession
     meta = spark.createDataFrame(
         [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(df.schema.fields)],
         "column_name string, data_type string, ord int")
@@ -81,7 +81,7 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> Dat
     Columns are unpivoted and grouped by name, so each group carries one small
     sketch; partial aggregation merges sketches, and values are never shuffled.
     """
-    spark = SparkSession.getActiveSession()
+    spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in columns], "column_name string")
     est = (
         df.select(*columns).unpivot([], columns, "column_name", "value")
