@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.clean import ReplaceSentinel, SumColumns, FillNulls
+from tablelearn.operators.clean import FillNulls, ReplaceSentinel, SumColumns
 from tablelearn.operators.features import (
     INDEX_SUFFIX,
     VECTOR_SUFFIX,
@@ -30,6 +30,7 @@ from tablelearn.operators.split import held_out_flag
 from tablelearn.plans import house_presets as P
 from tablelearn.plans.house_price import clean_sales, drop_outliers
 from tablelearn.sources import tables
+from tablelearn.sources.schemas import house_sales_schema
 
 # ------------------------------------------------------------ SQL building blocks
 
@@ -37,17 +38,26 @@ _CATS = P.sales_category_columns()
 _NUMS = P.sales_numeric_columns()
 
 
+_DUCK_TYPE = {"int": "INTEGER", "bigint": "BIGINT", "float": "FLOAT", "double": "DOUBLE"}
+_TYPE_OF = {f.name: f.dataType.simpleString() for f in house_sales_schema().fields}
+
+
 def _q(name: str) -> str:
+    """A quoted SQL identifier."""
     return f'"{name}"'
 
 
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("'", "''") + "'"
+
+
 _SENTINEL_CASES = ", ".join(
     f"CASE WHEN {_q(c)} = '{P.SENTINEL}' THEN '{v}' ELSE {_q(c)} END AS {_q(c)}"
     for c, v in P.SENTINEL_LEVELS.items()
 )
 _ZERO_FILLS = ", ".join(
-    f"CAST(coalesce({_q(c)}, 0) AS {'INTEGER' if c in ('GarageYrBlt', 'GarageCars', 'BsmtFullBath', 'BsmtHalfBath') else 'FLOAT'}) AS {_q(c)}"
-    for c in P.ZERO_FILL
+    f"CAST(coalesce({_q(c)}, 0) AS {_DUCK_TYPE[_TYPE_OF[c]]}) AS {_q(c)}" for c in P.ZERO_FILL
 )
 _CLEAN_SALES_CTE = (
     f"clean AS (SELECT * EXCLUDE ({', '.join(_q(c) for c in P.DROPPED)}) "
@@ -68,13 +78,13 @@ _VOCAB_CTES = (
     f"cnt AS (SELECT column_name, level, count(*) AS level_count FROM u GROUP BY ALL), "
     f"vocab AS (SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name "
     f"ORDER BY level_count DESC, level) - 1 AS INTEGER) AS level_index, level_count FROM cnt), "
-    f"cats AS (SELECT * FROM (VALUES {', '.join(f'({chr(39)}{c}{chr(39)}, {i})' for i, c in enumerate(_CATS))}) "
+    f"cats AS (SELECT * FROM (VALUES {', '.join(f'({_lit(c)}, {i})' for i, c in enumerate(_CATS))}) "
     f"AS t(column_name, position)), "
     f"k AS (SELECT cats.column_name, cats.position, CAST(count(vocab.level) AS INTEGER) AS k "
     f"FROM cats LEFT JOIN vocab ON cats.column_name = vocab.column_name GROUP BY ALL)"
 )
 _LISTING_LEVELS_CTE = "ll AS (" + " UNION ALL ".join(
-    f"SELECT Id, '{c}' AS column_name, {_q(c)} AS level FROM lst" for c in _CATS) + ")"
+    f"SELECT Id, {_lit(c)} AS column_name, {_q(c)} AS level FROM lst" for c in _CATS) + ")"
 _INDEX_CTE = (
     "idx AS (SELECT ll.Id, ll.column_name, "
     "CAST(coalesce(vocab.level_index, k.k) AS INTEGER) AS level_index, k.k, k.position "
