@@ -25,8 +25,6 @@ from tablelearn.sources.schemas import house_sales_schema
 
 _ALL = [f.name for f in house_sales_schema().fields]
 _TEXT = P.sales_text_columns()
-_DUCK_TYPE = {"bigint": "bigint", "string": "string", "float": "float", "int": "int",
-              "double": "double"}
 
 
 def _q(name: str) -> str:
