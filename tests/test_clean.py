@@ -121,3 +121,22 @@ def test_duplicate_keys_with_a_hot_key(spark):
     df = spark.createDataFrame(rows, "Id long, s string, x double").repartition(7)
     got = sorted(tuple(r) for r in duplicate_keys(df, "Id").collect())
     assert got == [(1, 305, 2, "conflict"), (2, 2, 1, "exact")]
+
+
+def test_group_means_broadcast_only_below_the_bound(spark, frontage, monkeypatch):
+    from tablelearn.operators import impute
+    train, score = frontage
+    model = GroupMeanImputer(inputCol="f", groupCol="n").fit(train)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = model.transform(score)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+        monkeypatch.setattr(impute, "BROADCAST_GROUP_LIMIT", 0)
+        plan = model.transform(score)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
