@@ -29,13 +29,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", required=True, help="folder of Parquet tables")
     parser.add_argument("--output", required=True, help="folder for model, metrics, predictions")
     parser.add_argument("--model", help="saved model folder (rescore workflows)")
+    parser.add_argument("--max-levels", type=int, default=None,
+                        help="houses: fail when a category column has more levels")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tablelearn-{args.workflow}").getOrCreate()
     out = args.output.rstrip("/")
     if args.workflow == "houses":
         run = run_house_price_job(spark, tables.house_sales(spark, args.data),
-                                  tables.house_listings(spark, args.data), output_dir=out)
+                                  tables.house_listings(spark, args.data), output_dir=out,
+                                  max_levels=args.max_levels)
         print(json.dumps(run.metrics.first().asDict()))
     elif args.workflow == "digits":
         run = run_digit_job(spark, tables.digit_images(spark, args.data),

@@ -120,11 +120,13 @@ def require_numeric_features(rows: DataFrame, numerics: list[str]) -> None:
         raise NullFeatureError(f"null numeric features in training rows: {bad}")
 
 
-def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceModel:
+def fit_price_model(train: DataFrame, elastic_net: dict | None = None,
+                    max_levels: int | None = None) -> PriceModel:
     """Fit cleaning, encoding and the elastic net on labeled training rows.
 
     ``train`` should already be outlier-filtered. Roles come from the cleaned
-    schema: text columns are categories, float columns numeric features. The
+    schema: text columns are categories, float columns numeric features;
+    ``max_levels`` fails the fit when a category column learned more levels. The
     assembled training vectors are computed once and kept (memory, then disk)
     for the solver's passes and the in-sample metrics, since encoding dozens
     of category columns costs more than the solver itself.
@@ -135,7 +137,8 @@ def fit_price_model(train: DataFrame, elastic_net: dict | None = None) -> PriceM
     try:
         roles = feature_roles(cleaned.schema, exclude=[P.ID, P.LABEL])
         require_numeric_features(cleaned, roles.numerics)
-        encoding = fit_encoding(cleaned, roles.categories, roles.numerics)
+        encoding = fit_encoding(cleaned, roles.categories, roles.numerics,
+                                max_levels=max_levels)
         features = encoding.transform(cleaned).select(
             "features", F.col(P.LABEL).cast("double").alias(P.LABEL)
         ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -209,7 +212,8 @@ def split_sales(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_house_price_job(spark: SparkSession, sales: DataFrame, listings: DataFrame,
-                        output_dir: str | None = None, single_file: bool = True) -> HousePriceRun:
+                        output_dir: str | None = None, single_file: bool = True,
+                        max_levels: int | None = None) -> HousePriceRun:
     """Train on labeled sales, evaluate on held-out sales, save, price listings.
 
     Writes ``<output_dir>/model`` (the whole pipeline, replacing an earlier
@@ -218,7 +222,7 @@ def run_house_price_job(spark: SparkSession, sales: DataFrame, listings: DataFra
     """
     train, held_out = split_sales(sales)
     fitted_rows = drop_outliers(train)
-    model = fit_price_model(fitted_rows)
+    model = fit_price_model(fitted_rows, max_levels=max_levels)
     metrics = holdout_metrics(model, held_out)
     held = model.predict(held_out).select(P.ID, P.NEIGHBORHOOD, P.LABEL, "prediction")
     predictions = price_rows(model.pipeline, listings)
