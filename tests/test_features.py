@@ -89,3 +89,18 @@ def test_level_guard_fails_instead_of_dropping(spark):
         fit_encoding(df, ["c"], ["x"], max_levels=10)
     model = fit_encoding(df, ["c"], ["x"], max_levels=20)
     assert model.transform(df).first().features.size == 1 + 20
+
+
+def test_row_numbers_match_sorted_ranks_for_any_layout(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=12, deadline=None, database=None)
+    @given(st.sets(st.integers(-10**12, 10**12), min_size=1, max_size=60),
+           st.integers(1, 9))
+    def check(ids, parts):
+        df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(parts)
+        got = {r.id: r.row_id for r in with_row_numbers(df, [F.col("id")], "row_id").collect()}
+        assert got == {v: k + 1 for k, v in enumerate(sorted(ids))}
+
+    check()
