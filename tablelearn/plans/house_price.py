@@ -35,7 +35,7 @@ from tablelearn.operators.clean import (
     filter_outliers,
 )
 from tablelearn.operators.features import FeatureRoles, feature_roles, fit_encoding
-from tablelearn.operators.impute import GroupMeanImputer
+from tablelearn.operators.impute import GroupMeanImputer, SentinelModeImputer
 from tablelearn.operators.split import keyed_split
 from tablelearn.plans import house_presets as P
 from tablelearn.session import fresh_path
@@ -43,14 +43,23 @@ from tablelearn.sources import tables
 from tablelearn.sources.files import read_csv, save_model, write_csv
 
 
-def cleaning_stages() -> list:
+def cleaning_stages(learned_sentinels: bool = False) -> list:
     """The preset cleaning as pipeline stages: frontage, dropped columns, zero
-    fills, sentinel levels, then the total area (which needs the filled basement)."""
+    fills, sentinel levels, then the total area (which needs the filled basement).
+
+    With ``learned_sentinels`` the six sentinel columns get the most common
+    real level of the training rows instead of the fixed preset levels.
+    """
+    sentinels = (
+        SentinelModeImputer(inputCols=list(P.SENTINEL_LEVELS), sentinel=P.SENTINEL)
+        if learned_sentinels
+        else ReplaceSentinel(replacements=P.SENTINEL_LEVELS, sentinel=P.SENTINEL)
+    )
     return [
         GroupMeanImputer(inputCol=P.FRONTAGE, groupCol=P.NEIGHBORHOOD),
         DropColumns(inputCols=P.DROPPED),
         FillNulls(inputCols=P.ZERO_FILL, value=0.0),
-        ReplaceSentinel(replacements=P.SENTINEL_LEVELS, sentinel=P.SENTINEL),
+        sentinels,
         SumColumns(inputCols=P.TOTAL_AREA_TERMS, outputCol=P.TOTAL_AREA),
     ]
 
@@ -59,9 +68,9 @@ def drop_outliers(sales: DataFrame) -> DataFrame:
     return filter_outliers(sales, P.OUTLIER_AREA, P.LABEL, P.OUTLIER_MAX_AREA, P.OUTLIER_MIN_PRICE)
 
 
-def fit_cleaning(sales: DataFrame) -> PipelineModel:
+def fit_cleaning(sales: DataFrame, learned_sentinels: bool = False) -> PipelineModel:
     """Fit the preset cleaning on (already filtered) labeled rows."""
-    return Pipeline(stages=cleaning_stages()).fit(sales)
+    return Pipeline(stages=cleaning_stages(learned_sentinels)).fit(sales)
 
 
 def clean_sales(sales: DataFrame) -> tuple[PipelineModel, DataFrame]:

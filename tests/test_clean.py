@@ -140,3 +140,14 @@ def test_group_means_broadcast_only_below_the_bound(spark, frontage, monkeypatch
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_learned_sentinel_levels_equal_the_preset(spark, data_root):
+    from tablelearn.operators.clean import ReplaceSentinel
+    from tablelearn.plans import house_presets as P
+    from tablelearn.plans.house_price import drop_outliers, fit_cleaning
+    from tablelearn.sources import tables
+    sales = drop_outliers(tables.house_sales(spark, f"{data_root}/sf0.01"))
+    stage = [s for s in fit_cleaning(sales, learned_sentinels=True).stages
+             if isinstance(s, ReplaceSentinel)][0]
+    assert stage.getOrDefault(stage.replacements) == P.SENTINEL_LEVELS
