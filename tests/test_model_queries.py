@@ -55,3 +55,11 @@ def test_forest_config_comparison_lists_every_config(spark, data_root):
     names = [r.config_name for r in tables.forest_configs(spark, d).collect()]
     assert sorted(r.config_name for r in out) == sorted(names)
     assert all(0.0 <= r.accuracy <= 1.0 and not math.isnan(r.accuracy) for r in out)
+
+
+def test_digit_job_on_rows_with_repeats_and_conflicts(spark, data_root):
+    d = f"{data_root}/odd"
+    out = D.digit_classification_job(spark, d).collect()
+    ids = [r.ImageId for r in tables.digit_queries(spark, d).select("ImageId").collect()]
+    assert sorted(r.ImageId for r in out) == sorted(ids)
+    assert all(0 <= r.Label <= 9 for r in out)
