@@ -18,12 +18,14 @@ SLICES = 64
 
 
 def count_hashes(
-    df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int
+    df: DataFrame, hashes: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int,
+    finish: Callable[[np.ndarray], np.ndarray],
 ) -> np.ndarray:
     """How often each value of the low ``bits`` bits occurs among the hashes of ``df``.
 
-    ``hashes`` yields arrays of unsigned 64-bit hashes of a batch of rows. The
-    result has 2**bits counts and reaches the driver in slices of that bound.
+    ``hashes`` yields arrays of unsigned 64-bit hashes of a batch of rows.
+    ``finish`` turns a slice of the 2**bits counts into what is wanted of them;
+    only that reaches the driver, joined in order.
     """
     size = 1 << bits
     width = size // SLICES
@@ -43,11 +45,12 @@ def count_hashes(
         for frame in rows:
             for piece in frame["counts"]:
                 total += np.frombuffer(piece, dtype=np.uint32)
-        yield pd.DataFrame({"part": [key[0]], "counts": [total.tobytes()]})
+        yield pd.DataFrame({"part": [key[0]], "counts": [finish(total).tobytes()]})
 
     schema = "part int, counts binary"
     merged = df.mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema)
-    total = np.zeros(size, dtype=np.int64)
-    for row in merged.toLocalIterator():
-        total[row["part"] * width : (row["part"] + 1) * width] = np.frombuffer(row["counts"], dtype=np.int64)
-    return total
+    empty = finish(np.zeros(width, dtype=np.int64))
+    parts = [empty] * SLICES
+    for row in merged.collect():
+        parts[row["part"]] = np.frombuffer(row["counts"], dtype=empty.dtype)
+    return np.concatenate(parts)

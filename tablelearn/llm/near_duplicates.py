@@ -37,7 +37,7 @@ SIMILARITY_PERCENT = 80
 
 #: log2 of the entries of the shingle counter table, and of the candidate filter.
 COUNTER_BITS = 20
-FILTER_BITS = 23
+FILTER_BITS = 22
 
 #: 64-bit words of a set's parity map.
 MAP_WORDS = 8
@@ -230,7 +230,9 @@ def near_duplicate_components(
             yield np.concatenate(group)
 
     rarity = spark.sparkContext.broadcast(
-        np.minimum(count_hashes(docs.select("text"), shingles, COUNTER_BITS), np.iinfo(np.int32).max).astype(np.int32)
+        count_hashes(
+            docs.select("text"), shingles, COUNTER_BITS, lambda n: np.minimum(n, np.iinfo(np.int32).max).astype(np.int32)
+        )
     )
     entries = stored(_prefixes(docs, shingle_words, percent, rarity), "prefixes")
     first = stored(
@@ -255,7 +257,7 @@ def near_duplicate_components(
         yield mix(batch.column("node").to_numpy().view(np.uint64))
 
     wanted = spark.sparkContext.broadcast(
-        np.packbits(count_hashes(met.select("node").distinct(), nodes, FILTER_BITS) > 0, bitorder="little")
+        count_hashes(met.select("node").distinct(), nodes, FILTER_BITS, lambda n: np.packbits(n > 0, bitorder="little"))
     )
     sets = stored(_candidate_sets(docs, shingle_words, wanted), "shingles")
     sizes = met.groupBy("token").agg(F.count(F.lit(1)).alias("m"))

@@ -30,7 +30,7 @@ BINS = 32
 FACTORS = 8
 
 #: At most so many labelled documents are used to fit the machine.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
