@@ -12,9 +12,9 @@ share a rare shingle:
    prefixes, and by a 512-bit parity map of each set: the maps differ in at most
    as many bits as the sets differ in shingles.
 3. What is left is verified on the whole sets, once for each pair. A first pass
-   verifies one partner for each posting and joins the linked documents to
-   components; the second verifies every remaining pair between components. So
-   a large group of near copies costs few verifications, and no link is lost.
+   verifies one or two partners for each posting and joins the linked documents
+   to components; the second verifies every remaining pair between components.
+   So a large group of near copies costs few verifications, and no link is lost.
 """
 
 from __future__ import annotations
@@ -69,39 +69,43 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
-    """(doc_id, n_shingles, set_id, prefix); prefix only for the first of equal sets in a task."""
+    """(doc_id, n_shingles, set_id, map, prefix); the last two only for the first of equal sets in a task."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = counts.value
         mask = np.uint64(len(rarity) - 1)
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, maps, prefixes = [], [], [], []
             for _, found in _sets(batch.column("text"), size):
                 n = len(found)
                 key = int(mix(np.array([found.sum(dtype=np.uint64) + np.uint64(n)]))[0]) if n else 0
-                prefix = None
+                prefix = parity = None
                 if n and key not in seen:
                     seen.add(key)
+                    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * MAP_WORDS), minlength=64 * MAP_WORDS) & 1
+                    parity = np.packbits(odd.astype(np.uint8)).tobytes()
                     order = np.argsort(rarity[found & mask], kind="stable")
                     prefix = found[order[: n - int(_needed(n, percent)) + 1]].view(np.int64)
                 sizes.append(n)
                 keys.append(key)
+                maps.append(parity)
                 prefixes.append(prefix)
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
+                    "map": pa.array(maps, pa.binary()),
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 }
             )
 
-    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_id long, prefix array<long>")
+    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_id long, map binary, prefix array<long>")
 
 
 def _candidate_sets(docs: DataFrame, size: int, wanted) -> DataFrame:
-    """(node, n, map, shingles) of the documents that the candidate filter lets through."""
+    """(node, shingles) of the documents that the candidate filter lets through."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = wanted.value
@@ -110,24 +114,13 @@ def _candidate_sets(docs: DataFrame, size: int, wanted) -> DataFrame:
             slots = mix(ids.astype(np.int64).view(np.uint64)) & np.uint64((1 << FILTER_BITS) - 1)
             hit = (allowed[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1
             rows = np.flatnonzero(hit)
-            if not len(rows):
-                continue
-            sizes, maps, sets = [], [], []
-            for _, found in _sets(batch.column("text").take(pa.array(rows)), size):
-                odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * MAP_WORDS), minlength=64 * MAP_WORDS) & 1
-                sizes.append(len(found))
-                maps.append(np.packbits(odd.astype(np.uint8)).tobytes())
-                sets.append(found.view(np.int64))
-            yield pa.record_batch(
-                {
-                    "node": pa.array(ids[rows], pa.int64()),
-                    "n": pa.array(sizes, pa.int64()),
-                    "map": pa.array(maps, pa.binary()),
-                    "shingles": pa.array(sets, pa.list_(pa.int64())),
-                }
-            )
+            if len(rows):
+                sets = [found.view(np.int64) for _, found in _sets(batch.column("text").take(pa.array(rows)), size)]
+                yield pa.record_batch(
+                    {"node": pa.array(ids[rows], pa.int64()), "shingles": pa.array(sets, pa.list_(pa.int64()))}
+                )
 
-    return docs.mapInArrow(work, "node long, n long, map binary, shingles array<long>")
+    return docs.mapInArrow(work, "node long, shingles array<long>")
 
 
 def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFrame:
@@ -163,7 +156,7 @@ def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFr
         )
         left = table["left"].to_numpy()
         maps = np.frombuffer(b"".join(table["map"].to_pylist()), dtype=np.uint64).reshape(len(table), MAP_WORDS)
-        i, step = np.arange(len(table)), 0
+        i, step, paired = np.arange(len(table)), 0, np.zeros(len(table), dtype=bool)
         while True:
             step += 1
             i = i[i + step < len(table)]
@@ -180,12 +173,14 @@ def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFr
             apart = np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64)
             close = apart <= n[a] + n[b] - 2 * need[good]
             a, b = a[close], b[close]
+            if one_each:
+                new = ~(paired[a] & paired[b])
+                a, b = a[new], b[new]
+                paired[a] = paired[b] = True
             if len(a):
                 yield pa.record_batch(
                     {"a": pa.array(np.minimum(node[a], node[b])), "b": pa.array(np.maximum(node[a], node[b]))}
                 )
-            if one_each:
-                i = np.setdiff1d(i, a, assume_unique=True)
 
     dealt = cells.repartition("token", "row", "column").sortWithinPartitions("token", "row", "column", "n", "node")
     return dealt.mapInArrow(work, "a long, b long").distinct()
@@ -236,34 +231,33 @@ def near_duplicate_components(
     )
     entries = stored(_prefixes(docs, shingle_words, percent, rarity), "prefixes")
     first = stored(
-        entries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node")), "sets"
+        entries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"), F.max("map").alias("map")),
+        "sets",
     )
 
-    postings = entries.where("prefix is not null").select("set_id", "n_shingles", F.posexplode("prefix").alias("at", "token"))
+    postings = entries.where("prefix is not null").select("set_id", F.posexplode("prefix").alias("at", "token"))
     met = (
         postings.selectExpr(
-            "token", "at", "set_id", "n_shingles",
+            "token", "at", "set_id",
             "min(set_id) over (partition by token) as low", "max(set_id) over (partition by token) as high",
         )
         .where("low <> high")
-        .select("token", "at", "set_id", "n_shingles")
+        .select("token", "at", "set_id")
         .distinct()
-        .join(first, ["set_id", "n_shingles"])
-        .select("token", "at", "node")
     )
     met = stored(met, "postings")
+    sizes = met.groupBy("token").agg(F.count(F.lit(1)).alias("m"))
+    detailed = met.join(first.withColumnRenamed("n_shingles", "n"), "set_id").join(sizes, "token")
+    pairs = stored(_filtered_pairs(detailed.withColumn("component", F.col("node")), percent, one_each=True), "pairs")
 
     def nodes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield mix(batch.column("node").to_numpy().view(np.uint64))
 
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     wanted = spark.sparkContext.broadcast(
-        count_hashes(met.select("node").distinct(), nodes, FILTER_BITS, lambda n: np.packbits(n > 0, bitorder="little"))
+        count_hashes(paired, nodes, FILTER_BITS, lambda n: np.packbits(n > 0, bitorder="little"))
     )
     sets = stored(_candidate_sets(docs, shingle_words, wanted), "shingles")
-    sizes = met.groupBy("token").agg(F.count(F.lit(1)).alias("m"))
-    detailed = met.join(sets.select("node", "n", "map"), "node").join(sizes, "token")
-
-    pairs = _filtered_pairs(detailed.withColumn("component", F.col("node")), percent, one_each=True)
     links = stored(_verified(pairs, sets, percent), "links")
     parts = stored(connected_components(links), "components")
     labelled = detailed.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
