@@ -31,10 +31,14 @@ def count_hashes(
     width = size // SLICES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, dtype=np.uint32)
+        counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for values in hashes(batch):
-                counts += np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.uint32)
+                slots = (values & np.uint64(size - 1)).astype(np.int64)
+                if len(slots) * 8 < size:
+                    np.add.at(counts, slots, 1)
+                else:
+                    counts += np.bincount(slots, minlength=size)
         for part in range(SLICES):
             piece = counts[part * width : (part + 1) * width]
             if piece.any():
@@ -44,7 +48,7 @@ def count_hashes(
         total = np.zeros(width, dtype=np.int64)
         for frame in rows:
             for piece in frame["counts"]:
-                total += np.frombuffer(piece, dtype=np.uint32)
+                total += np.frombuffer(piece, dtype=np.int64)
         yield pd.DataFrame({"part": [key[0]], "counts": [finish(total).tobytes()]})
 
     schema = "part int, counts binary"
