@@ -29,7 +29,7 @@ from tablelearn.llm.text import text_chunks
 from tablelearn.sources.tables import read_table
 
 #: Words whose codes a task keeps; the table starts anew when it is full.
-WORD_MEMORY = 1_000_000
+WORD_MEMORY = 250_000
 
 #: Texts of these characters need no Unicode tables: they are in composed form,
 #: and the classes of letters, numbers and white space among them are stated here.
