@@ -6,8 +6,9 @@
     python -m tablelearn rescore-digits --model DIR --data DIR --output DIR
 
 ``--data`` is a folder of Parquet tables (house_sales, house_listings,
-digit_images, digit_queries). Jobs write the model, metrics and a single
-headed CSV of predictions under ``--output``.
+digit_images, digit_queries), or of headed CSV files with ``--format csv``. Jobs
+write the model, metrics and predictions under ``--output``: a single headed CSV
+file, or many with ``--many-files``.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ import argparse
 import json
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.plans.digits import rescore_images, run_digit_job
 from tablelearn.plans.house_price import rescore_listings, run_house_price_job
-from tablelearn.sources import tables
+from tablelearn.sources import files, tables
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,32 +30,38 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", required=True, help="folder of Parquet tables")
     parser.add_argument("--output", required=True, help="folder for model, metrics, predictions")
     parser.add_argument("--model", help="saved model folder (rescore workflows)")
-    parser.add_argument("--max-levels", type=int, default=None,
-                        help="houses: fail when a category column has more levels")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                        help="of the tables in --data: NAME.parquet, or headed NAME.csv")
+    parser.add_argument("--many-files", action="store_true",
+                        help="write predictions in parallel, as many files instead of one")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tablelearn-{args.workflow}").getOrCreate()
     out = args.output.rstrip("/")
+    one = not args.many_files
+
+    def table(name: str) -> DataFrame:
+        if args.format == "csv":
+            return getattr(files, f"read_{name}_csv")(spark, f"{args.data.rstrip('/')}/{name}.csv")
+        return tables.read_table(spark, args.data, name)
+
     if args.workflow == "houses":
-        run = run_house_price_job(spark, tables.house_sales(spark, args.data),
-                                  tables.house_listings(spark, args.data), output_dir=out,
-                                  max_levels=args.max_levels)
-        print(json.dumps(run.metrics.first().asDict()))
+        run_house_price_job(spark, table("house_sales"), table("house_listings"), output_dir=out, single_file=one)
+        print(json.dumps(spark.read.json(f"{out}/metrics").first().asDict()))
     elif args.workflow == "digits":
-        run = run_digit_job(spark, tables.digit_images(spark, args.data),
-                            tables.digit_queries(spark, args.data), output_dir=out)
+        run = run_digit_job(spark, table("digit_images"), table("digit_queries"), output_dir=out, single_file=one)
         print(json.dumps({"held_out_accuracy": run.held_out_accuracy,
                           "mean_f1": list(run.model.avgMetrics)}))
     elif args.workflow == "rescore-houses":
         if not args.model:
             parser.error("--model is required")
-        rescore_listings(spark, args.model, tables.house_listings(spark, args.data),
-                         output_path=f"{out}/predictions")
+        rescore_listings(spark, args.model, table("house_listings"),
+                         output_path=f"{out}/predictions", single_file=one)
     else:
         if not args.model:
             parser.error("--model is required")
-        rescore_images(spark, args.model, tables.digit_queries(spark, args.data),
-                       output_path=f"{out}/predictions")
+        rescore_images(spark, args.model, table("digit_queries"),
+                       output_path=f"{out}/predictions", single_file=one)
     return 0
 
 

@@ -3,7 +3,8 @@
 ``row_number()`` over a window with no partitioning pulls every row into one
 task. Here the table is range-partitioned and sorted by the ordering keys,
 each row takes its position inside its partition, and a tiny per-partition
-count table (one row per partition) supplies the offsets.
+count table (one row per partition) supplies the offsets. The sorted rows are
+written once with their places, so counts and result see the same partitions.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelearn.session import fresh_path
+
 _PART = "__tl_part"
 _POS = "__tl_pos"
 _OFFSET = "__tl_offset"
@@ -32,6 +35,9 @@ def with_row_numbers(df: DataFrame, order_by: list[str | Column], name: str = "r
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
     ).withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33))
+    path = fresh_path(df.sparkSession, "numbered")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     # One row per partition: bounded by the partition count, safe to broadcast.
     offsets = sizes.select(
@@ -51,11 +57,12 @@ def rank_within_groups(
 
     One global numbering over (group, order) keys, minus the group's first
     number. A large group is spread over many range partitions instead of one
-    task. ``(group_col, *order_by)`` must be a total order.
+    task. ``(group_col, *order_by)`` must be a total order, and the groups must
+    be few (such as the columns of a table): their first numbers are broadcast.
     """
     numbered = with_row_numbers(df, [F.col(group_col), *order_by], "__tl_global")
     firsts = numbered.groupBy(group_col).agg(F.min("__tl_global").alias("__tl_first"))
-    return numbered.join(firsts, group_col).select(
+    return numbered.join(F.broadcast(firsts), group_col).select(
         *[F.col(c) for c in df.columns],
         (F.col("__tl_global") - F.col("__tl_first")).cast("int").alias(name),
     )

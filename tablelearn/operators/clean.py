@@ -123,15 +123,3 @@ class DropColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return df.drop(*self.getOrDefault(self.inputCols))
-
-
-def replace_sentinel(df: DataFrame, replacements: dict[str, str], sentinel: str = "NA") -> DataFrame:
-    return ReplaceSentinel(replacements=replacements, sentinel=sentinel).transform(df)
-
-
-def fill_nulls(df: DataFrame, columns: list[str], value: float = 0.0) -> DataFrame:
-    return FillNulls(inputCols=columns, value=value).transform(df)
-
-
-def sum_columns(df: DataFrame, columns: list[str], output: str) -> DataFrame:
-    return SumColumns(inputCols=columns, outputCol=output).transform(df)

@@ -111,13 +111,8 @@ def encoding_stages(categories: list[str], numerics: list[str],
     return stages
 
 
-class TooManyLevels(ValueError):
-    """A category column learned more levels than the caller allows."""
-
-
 def fit_encoding(df: DataFrame, categories: list[str], numerics: list[str],
-                 final_stages: list | None = None, features_col: str = "features",
-                 max_levels: int | None = None) -> PipelineModel:
+                 final_stages: list | None = None, features_col: str = "features") -> PipelineModel:
     """Fit indexer, encoder, assembler (and ``final_stages``, such as a model).
 
     The indexer is fitted first; a category column that learned no level (all
@@ -126,20 +121,13 @@ def fit_encoding(df: DataFrame, categories: list[str], numerics: list[str],
     unseen value, would encode as all zeros anyway.
 
     Every learned level becomes a vector slot and a driver-side label, so an
-    id-like or free-text column can blow up the model. With ``max_levels`` set,
-    a column with more levels fails the fit with :class:`TooManyLevels` (no
-    level is silently dropped); ``approx_distinct`` finds such columns cheaply
-    beforehand.
+    id-like or free-text column widens the model; ``approx_distinct`` finds such
+    columns cheaply beforehand.
     """
     if not categories:
         stages = encoding_stages([], numerics, features_col) + list(final_stages or [])
         return Pipeline(stages=stages).fit(df)
     indexer = encoding_stages(categories, numerics, features_col)[0].fit(df)
-    if max_levels is not None:
-        wide = {c: len(labels) for c, labels in zip(categories, indexer.labelsArray)
-                if len(labels) > max_levels}
-        if wide:
-            raise TooManyLevels(f"category columns above {max_levels} levels: {wide}")
     kept = [c for c, labels in zip(categories, indexer.labelsArray) if len(labels) > 0]
     rest = encoding_stages(kept, numerics, features_col)[1:] if kept else \
         encoding_stages([], numerics, features_col)

@@ -31,11 +31,6 @@ from tablelearn.session import checkpoint_root
 
 _MEAN = "__tl_group_mean"
 
-# Up to this many groups (a few MB of keys and means) the learned means are
-# broadcast to every task; above it they are joined without a hint and the
-# optimizer, with adaptive execution, picks the strategy from runtime sizes.
-BROADCAST_GROUP_LIMIT = 100_000
-
 
 class _GroupMeanParams(Params):
     inputCol = Param(Params._dummy(), "inputCol", "numeric column to fill",
@@ -119,11 +114,8 @@ class GroupMeanImputerModel(Model, _GroupMeanParams, MLReadable, MLWritable):
     def _transform(self, df: DataFrame) -> DataFrame:
         value, group = self.getOrDefault(self.inputCol), self.getOrDefault(self.groupCol)
         out = self._out()
-        means = self._means
-        if self.getOrDefault(self.numGroups) <= BROADCAST_GROUP_LIMIT:
-            means = F.broadcast(means)
         how = "inner" if self.getOrDefault(self.unmatched) == "drop" else "left"
-        joined = df.join(means, on=group, how=how)
+        joined = df.join(self._means, on=group, how=how)
         overall = self.getOrDefault(self.overallMean)
         filled = F.coalesce(F.col(value).cast("double"), F.col(_MEAN),
                             F.lit(overall).cast("double"))

@@ -54,8 +54,9 @@ def column_profile(df: DataFrame, sentinel: str | None = "NA") -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value") == F.lit(sentinel), F.col("n"))), F.lit(0)).alias("na"),
         F.count(F.col("value")).alias("distinct_values"),
     )
-    # meta has one row per column: broadcast.
-    return counts.join(F.broadcast(meta), "column_name").select(
+    # One row per column on both sides; a table without rows still has its columns.
+    counts = meta.join(counts, "column_name", "left").fillna(0, ["rows", "null_count", "na", "distinct_values"])
+    return counts.select(
         "column_name", "data_type",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("null_count").cast("bigint").alias("null_count"),
@@ -118,23 +119,16 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows: rows, distinct_rows (all columns, nulls
     equal) and kind (exact when every copy is identical, else conflict).
 
-    Keys are counted first on the key column alone (a shuffle of keys only);
-    only rows of repeated keys are then grouped on their full content. That
-    grouping is keyed by one struct of the whole row, not by the key column:
-    a join partitioned by the key does not satisfy it, so the rows are
-    pre-aggregated (exact copies collapse in each task) and shuffled by
-    content. A key holding a third of all rows is then spread over many
-    tasks, and adaptive execution may split its partition of the join.
+    One scan: rows are counted by key and a SHA-256 of their whole content, which
+    is combined in each task before the shuffle, then by key. So a key that holds
+    a third of all rows is spread by its versions, and only digests move.
     """
-    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    copies = df.join(repeated.select(key), key, "left_semi")
-    whole_row = F.struct(*[F.col(c) for c in df.columns]).alias("__tl_row")
-    versions = copies.groupBy(whole_row).agg(F.count(F.lit(1)).alias("n")).select(
-        F.col(f"__tl_row.{key}").alias(key), "n")
+    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    versions = df.where(F.col(key).isNotNull()).groupBy(key, content.alias("__tl_row")).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-    )
+    ).where("rows > 1")
     return per_key.select(
         key, "rows", "distinct_rows",
         F.when(F.col("distinct_rows") == 1, "exact").otherwise("conflict").alias("kind"))

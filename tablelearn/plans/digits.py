@@ -55,12 +55,12 @@ PARALLELISM = len(GRID)
 
 
 def split_images(images: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(training, held-out), about 90/10 by a hash of label and pixels."""
-    return content_split(images, [DIGIT_LABEL, *PIXELS], seed=SPLIT_SEED)
+    """(training, held-out), about 90/10 by a hash of the pixels, so copies of an image stay together."""
+    return content_split(images, PIXELS, seed=SPLIT_SEED)
 
 
 def with_folds(train: DataFrame) -> DataFrame:
-    return with_fold(train, [DIGIT_LABEL, *PIXELS], NUM_FOLDS, seed=FOLD_SEED)
+    return with_fold(train, PIXELS, NUM_FOLDS, seed=FOLD_SEED)
 
 
 def configs_from_table(df: DataFrame, grid_only: bool = False) -> list[ForestConfig]:

@@ -123,25 +123,6 @@ def test_duplicate_keys_with_a_hot_key(spark):
     assert got == [(1, 305, 2, "conflict"), (2, 2, 1, "exact")]
 
 
-def test_group_means_broadcast_only_below_the_bound(spark, frontage, monkeypatch):
-    from tablelearn.operators import impute
-    train, score = frontage
-    model = GroupMeanImputer(inputCol="f", groupCol="n").fit(train)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = model.transform(score)._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan
-        monkeypatch.setattr(impute, "BROADCAST_GROUP_LIMIT", 0)
-        plan = model.transform(score)._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-
-
 def test_learned_sentinel_levels_equal_the_preset(spark, data_root):
     from tablelearn.operators.clean import ReplaceSentinel
     from tablelearn.plans import house_presets as P
@@ -151,3 +132,10 @@ def test_learned_sentinel_levels_equal_the_preset(spark, data_root):
     stage = [s for s in fit_cleaning(sales, learned_sentinels=True).stages
              if isinstance(s, ReplaceSentinel)][0]
     assert stage.getOrDefault(stage.replacements) == P.SENTINEL_LEVELS
+
+
+def test_a_table_without_rows_still_has_its_columns(spark):
+    from tablelearn.operators.profile import column_profile, constant_columns
+    empty = spark.createDataFrame([], "a string, b int")
+    assert [tuple(r) for r in column_profile(empty).collect()] == [("a", "string", 0, 0, 0, 0), ("b", "int", 0, 0, None, 0)]
+    assert [r.is_constant for r in constant_columns(empty).collect()] == [False, False]

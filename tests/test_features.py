@@ -82,15 +82,6 @@ def test_rank_within_groups_restarts_per_group(spark):
     assert got == [("a", 1, 0), ("a", 3, 1), ("a", 5, 2), ("b", 2, 0), ("b", 7, 1)]
 
 
-def test_level_guard_fails_instead_of_dropping(spark):
-    from tablelearn.operators.features import TooManyLevels, fit_encoding
-    df = spark.createDataFrame([(f"id{i}", 1.0) for i in range(20)], "c string, x float")
-    with pytest.raises(TooManyLevels):
-        fit_encoding(df, ["c"], ["x"], max_levels=10)
-    model = fit_encoding(df, ["c"], ["x"], max_levels=20)
-    assert model.transform(df).first().features.size == 1 + 20
-
-
 def test_row_numbers_match_sorted_ranks_for_any_layout(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st
@@ -104,3 +95,11 @@ def test_row_numbers_match_sorted_ranks_for_any_layout(spark):
         assert got == {v: k + 1 for k, v in enumerate(sorted(ids))}
 
     check()
+
+
+def test_row_numbers_keep_every_row_and_column(spark, data_root):
+    listings = spark.read.parquet(f"{data_root}/sf0.01/house_listings.parquet").repartition(5)
+    numbered = with_row_numbers(listings, [F.col("Id")], "row_id").cache()
+    assert numbered.columns == [*listings.columns, "row_id"]
+    assert sorted(r.row_id for r in numbered.select("row_id").collect()) == list(range(1, listings.count() + 1))
+    assert numbered.drop("row_id").exceptAll(listings).count() == 0

@@ -131,10 +131,3 @@ def test_null_numeric_feature_fails_training_with_names(spark, data_root):
     with pytest.raises(H.NullFeatureError, match="LotArea"):
         H.run_house_price_job(spark, tables.house_sales(spark, d), tables.house_listings(spark, d))
 
-
-def test_level_guard_stops_the_house_job(spark, data_root):
-    from tablelearn.operators.features import TooManyLevels
-    d = f"{data_root}/sf0.001"
-    with pytest.raises(TooManyLevels, match="Neighborhood"):
-        H.run_house_price_job(spark, tables.house_sales(spark, d), tables.house_listings(spark, d),
-                              max_levels=10)
