@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
@@ -123,6 +123,13 @@ def _candidate_sets(docs: DataFrame, size: int, wanted) -> DataFrame:
     return docs.mapInArrow(work, "node long, shingles array<long>")
 
 
+def _mixed(postings: DataFrame, label: str) -> DataFrame:
+    """Postings of the tokens whose postings have more than one value of ``label``."""
+    token = Window.partitionBy("token")
+    ends = postings.withColumn("low", F.min(label).over(token)).withColumn("high", F.max(label).over(token))
+    return ends.where("low <> high").drop("low", "high")
+
+
 def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFrame:
     """Pairs (a, b) of entries that share a prefix shingle and pass the filters.
 
@@ -236,18 +243,9 @@ def near_duplicate_components(
     )
 
     postings = entries.where("prefix is not null").select("set_id", F.posexplode("prefix").alias("at", "token"))
-    met = (
-        postings.selectExpr(
-            "token", "at", "set_id",
-            "min(set_id) over (partition by token) as low", "max(set_id) over (partition by token) as high",
-        )
-        .where("low <> high")
-        .select("token", "at", "set_id")
-        .distinct()
-    )
-    met = stored(met, "postings")
-    sizes = met.groupBy("token").agg(F.count(F.lit(1)).alias("m"))
-    detailed = met.join(first.withColumnRenamed("n_shingles", "n"), "set_id").join(sizes, "token")
+    shared = _mixed(postings, "set_id").distinct()
+    met = stored(shared.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("token"))), "postings")
+    detailed = met.join(first.withColumnRenamed("n_shingles", "n"), "set_id")
     pairs = stored(_filtered_pairs(detailed.withColumn("component", F.col("node")), percent, one_each=True), "pairs")
 
     def nodes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -260,8 +258,10 @@ def near_duplicate_components(
     sets = stored(_candidate_sets(docs, shingle_words, wanted), "shingles")
     links = stored(_verified(pairs, sets, percent), "links")
     parts = stored(connected_components(links), "components")
-    labelled = detailed.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pairs = _filtered_pairs(labelled, percent, one_each=False)
+    labels = first.join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
+    apart = _mixed(met.join(labels, "set_id"), "component")
+    detailed = apart.join(first.withColumnRenamed("n_shingles", "n"), "set_id")
+    pairs = _filtered_pairs(detailed, percent, one_each=False)
     more = _verified(pairs, sets, percent)
     parts = connected_components(
         more.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
