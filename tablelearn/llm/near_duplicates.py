@@ -9,8 +9,9 @@ share a rare shingle:
    ``size - need + 1`` of each; these prefixes are joined on the shingle.
    Documents with equal sets are one entry, so exact copies are never paired.
 2. Entries that meet are filtered by length, by the shingle's position in both
-   prefixes, and by a 512-bit parity map of each set: the maps differ in at most
-   as many bits as the sets differ in shingles.
+   prefixes, and by a 512-bit parity map of each set: the maps differ in at
+   most as many bits as the sets differ in shingles. Longer maps, which grow with
+   the sets, then sort out long texts that only share a passage.
 3. What is left is verified on the whole sets, once for each pair. A first pass
    verifies one or two partners for each posting and joins the linked documents
    to components; the second verifies every remaining pair between components.
@@ -68,28 +69,39 @@ def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -((-percent * sizes) // 100)
 
 
+def _folded(parity: bytes, size: int) -> np.ndarray:
+    """A parity map cut down to ``size`` bytes, as if it had been made with them."""
+    return np.bitwise_xor.reduce(np.frombuffer(parity, dtype=np.uint8).reshape(-1, size), axis=0)
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
-    """(doc_id, n_shingles, set_id, map, prefix); the last two only for the first of equal sets in a task."""
+    """(doc_id, n_shingles, set_id, map, wide, prefix); the last three only for the first of equal sets in a task.
+
+    ``map`` is the parity map of fixed size, ``wide`` that of at least one bit for each shingle.
+    """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = counts.value
         mask = np.uint64(len(rarity) - 1)
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, maps, prefixes = [], [], [], []
+            sizes, keys, maps, wides, prefixes = [], [], [], [], []
             for _, found in _sets(batch.column("text"), size):
                 n = len(found)
                 key = int(mix(np.array([found.sum(dtype=np.uint64) + np.uint64(n)]))[0]) if n else 0
-                prefix = parity = None
+                prefix = parity = wide = None
                 if n and key not in seen:
                     seen.add(key)
-                    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % (64 * MAP_WORDS), minlength=64 * MAP_WORDS) & 1
-                    parity = np.packbits(odd.astype(np.uint8)).tobytes()
+                    bits = max(64 * MAP_WORDS, 1 << (n - 1).bit_length())
+                    odd = np.bincount((found >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+                    wide = np.packbits(odd.astype(np.uint8)).tobytes()
+                    parity = _folded(wide, 8 * MAP_WORDS).tobytes()
                     order = np.argsort(rarity[found & mask], kind="stable")
                     prefix = found[order[: n - int(_needed(n, percent)) + 1]].view(np.int64)
                 sizes.append(n)
                 keys.append(key)
                 maps.append(parity)
+                wides.append(wide)
                 prefixes.append(prefix)
             yield pa.record_batch(
                 {
@@ -97,11 +109,13 @@ def _prefixes(docs: DataFrame, size: int, percent: int, counts) -> DataFrame:
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "set_id": pa.array(np.array(keys, dtype=np.uint64).view(np.int64)),
                     "map": pa.array(maps, pa.binary()),
+                    "wide": pa.array(wides, pa.binary()),
                     "prefix": pa.array(prefixes, pa.list_(pa.int64())),
                 }
             )
 
-    return docs.mapInArrow(work, "doc_id long, n_shingles long, set_id long, map binary, prefix array<long>")
+    schema = "doc_id long, n_shingles long, set_id long, map binary, wide binary, prefix array<long>"
+    return docs.mapInArrow(work, schema)
 
 
 def _candidate_sets(docs: DataFrame, size: int, wanted) -> DataFrame:
@@ -193,6 +207,24 @@ def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFr
     return dealt.mapInArrow(work, "a long, b long").distinct()
 
 
+def _close_pairs(pairs: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose wide parity maps allow the similarity."""
+    one = first.select(F.col("node").alias("a"), F.col("n_shingles").alias("n"), F.col("wide").alias("x"))
+    other = first.select(F.col("node").alias("b"), F.col("n_shingles").alias("k"), F.col("wide").alias("y"))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = np.zeros(len(batch), dtype=np.int64)
+            for i, (x, y) in enumerate(zip(batch["x"].to_pylist(), batch["y"].to_pylist())):
+                size = min(len(x), len(y))
+                apart[i] = np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum(dtype=np.int64)
+            total = batch["n"].to_numpy() + batch["k"].to_numpy()
+            need = -((-percent * total) // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= total - 2 * need))
+
+    return pairs.join(one, "a").join(other, "b").mapInArrow(work, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the similarity."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
@@ -238,31 +270,36 @@ def near_duplicate_components(
     )
     entries = stored(_prefixes(docs, shingle_words, percent, rarity), "prefixes")
     first = stored(
-        entries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("node"), F.max("map").alias("map")),
+        entries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(
+            F.min("doc_id").alias("node"), F.max("map").alias("map"), F.max("wide").alias("wide")
+        ),
         "sets",
     )
 
     postings = entries.where("prefix is not null").select("set_id", F.posexplode("prefix").alias("at", "token"))
     shared = _mixed(postings, "set_id").distinct()
     met = stored(shared.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("token"))), "postings")
-    detailed = met.join(first.withColumnRenamed("n_shingles", "n"), "set_id")
-    pairs = stored(_filtered_pairs(detailed.withColumn("component", F.col("node")), percent, one_each=True), "pairs")
+    sized = first.select("set_id", "node", F.col("n_shingles").alias("n"), "map")
 
     def nodes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield mix(batch.column("node").to_numpy().view(np.uint64))
 
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    wanted = spark.sparkContext.broadcast(
-        count_hashes(paired, nodes, FILTER_BITS, lambda n: np.packbits(n > 0, bitorder="little"))
-    )
-    sets = stored(_candidate_sets(docs, shingle_words, wanted), "shingles")
-    links = stored(_verified(pairs, sets, percent), "links")
+    def linked(pairs: DataFrame) -> DataFrame:
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+        wanted = spark.sparkContext.broadcast(
+            count_hashes(paired, nodes, FILTER_BITS, lambda n: np.packbits(n > 0, bitorder="little"))
+        )
+        sets = stored(_candidate_sets(docs, shingle_words, wanted), "shingles")
+        return stored(_verified(pairs, sets, percent), "links")
+
+    detailed = met.join(sized, "set_id").withColumn("component", F.col("node"))
+    pairs = stored(_close_pairs(_filtered_pairs(detailed, percent, one_each=True), first, percent), "pairs")
+    links = linked(pairs)
     parts = stored(connected_components(links), "components")
     labels = first.join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     apart = _mixed(met.join(labels, "set_id"), "component")
-    detailed = apart.join(first.withColumnRenamed("n_shingles", "n"), "set_id")
-    pairs = _filtered_pairs(detailed, percent, one_each=False)
-    more = _verified(pairs, sets, percent)
+    rest = _close_pairs(_filtered_pairs(apart.join(sized, "set_id"), percent, one_each=False), first, percent)
+    more = linked(stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs"))
     parts = connected_components(
         more.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
     )

@@ -62,6 +62,15 @@ def test_dense_groups_of_near_copies_keep_their_links(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_long_texts_link_only_when_similar(spark):
+    """Long texts that share a passage stay apart; a near copy of one of them is found."""
+    passage = [f"p{i}" for i in range(400)]
+    rows = [(d, " ".join(passage + [f"w{d}-{i}" for i in range(1500 + 100 * d)])) for d in range(4)]
+    rows.append((9, rows[2][1] + " and some more words"))
+    got = near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {0: 0, 1: 1, 2: 2, 3: 3, 9: 2}
+
+
 def test_rule_counts_equal_plain_counts(docs, texts):
     got = {r.doc_id: tuple(r)[1:6] for r in quality_rules.text_measures(docs).collect()}
     for doc_id, text in texts.items():
