@@ -90,6 +90,50 @@ def category_vocabulary(df: DataFrame, columns: list[str]) -> DataFrame:
     return ranked.select("column_name", "level", "level_index", "level_count")
 
 
+def indicator_slots(vocabulary: DataFrame, columns: list[str], first: int = 0) -> DataFrame:
+    """Where each category column's indicators lie in a vector.
+
+    One row per column: num_slots (its learned levels) and first_slot, columns
+    following each other from slot ``first``. One count per column reaches the driver.
+    """
+    sizes = {r.column_name: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+    rows = []
+    for c in columns:
+        rows.append((c, sizes.get(c, 0), first))
+        first += sizes.get(c, 0)
+    return vocabulary.sparkSession.createDataFrame(
+        rows, "column_name string, num_slots int, first_slot int")
+
+
+def level_indexes(df: DataFrame, keys: list[str], vocabulary: DataFrame, slots: DataFrame,
+                  columns: list[str]) -> DataFrame:
+    """(keys..., column_name, level_index, num_slots, first_slot) of every row and column.
+
+    A join on the level itself, so a column may have any number of levels. A null
+    or unseen value gets the index after the last level, num_slots.
+    """
+    long = df.select(*keys, *columns).unpivot(keys, columns, "column_name", "level")
+    known = long.join(vocabulary.drop("level_count"), ["column_name", "level"], "left")
+    # One row per column: a tiny table, broadcast.
+    return known.join(F.broadcast(slots), "column_name").select(
+        *keys, "column_name", F.coalesce("level_index", "num_slots").alias("level_index"),
+        "num_slots", "first_slot")
+
+
+def numeric_entries(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """(keys..., slot, value) of the non-zero numbers, slot being the column's position.
+
+    A null or NaN number fails the job, as it does in the model's own assembler.
+    """
+    def checked(c: str):
+        v = F.col(c).cast("double")
+        return F.when(v.isNull() | F.isnan(v), F.raise_error(F.lit(f"{c} has no value"))).otherwise(v)
+
+    entries = F.array(*[F.struct(F.lit(i).alias("slot"), checked(c).alias("value"))
+                        for i, c in enumerate(columns)])
+    return df.select(*keys, F.inline(entries)).where(F.col("value") != 0.0)
+
+
 def encoding_stages(categories: list[str], numerics: list[str],
                     features_col: str = "features") -> list:
     """Indexer, one-hot encoder and assembler for the given roles.

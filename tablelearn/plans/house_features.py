@@ -10,18 +10,16 @@ queries whose result SQL can state.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.clean import FillNulls, ReplaceSentinel, SumColumns
 from tablelearn.operators.features import (
-    INDEX_SUFFIX,
-    VECTOR_SUFFIX,
     category_vocabulary as vocabulary_of,
     feature_roles as roles_of,
-    fit_encoding,
-    nonzero_entries,
+    indicator_slots,
+    level_indexes,
+    numeric_entries,
 )
 from tablelearn.operators.impute import GroupMeanImputer
 from tablelearn.operators.linear import fit_elastic_net_line
@@ -341,55 +339,48 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary_of(cleaned, roles.categories)
 
 
-def _fitted_encoding(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, PipelineModel, list, list]:
-    """Cleaning and encoding fitted on the cleaned sales."""
+def _encoded_listings(spark: SparkSession, data_dir: str, listings: DataFrame | None = None):
+    """Cleaned listings, the level indexes of their categories, and the numeric columns.
+
+    Cleaning and levels are learned from the sales. Indicators follow the numerics
+    in the model's input vector.
+    """
     cleaning, cleaned = clean_sales(tables.house_sales(spark, data_dir))
     roles = roles_of(cleaned.schema, exclude=[P.ID, P.LABEL])
-    encoding = fit_encoding(cleaned, roles.categories, roles.numerics)
-    return cleaning, encoding, roles.categories, roles.numerics
-
-
-def _encoded_listings(spark: SparkSession, data_dir: str, listings: DataFrame | None = None):
-    cleaning, encoding, cats, nums = _fitted_encoding(spark, data_dir)
-    rows = listings if listings is not None else tables.house_listings(spark, data_dir)
-    return encoding.transform(cleaning.transform(rows)), encoding, cats
+    vocabulary = vocabulary_of(cleaned, roles.categories)
+    slots = indicator_slots(vocabulary, roles.categories, first=len(roles.numerics))
+    rows = cleaning.transform(listings if listings is not None else tables.house_listings(spark, data_dir))
+    return rows, level_indexes(rows, [P.ID], vocabulary, slots, roles.categories), roles.numerics
 
 
 def index_listing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level index of every listing's category values; unknown or null -> k."""
-    encoded, _, cats = _encoded_listings(spark, data_dir)
-    wide = encoded.select(P.ID, *[F.col(c + INDEX_SUFFIX).cast("int").alias(c) for c in cats])
-    return wide.unpivot([P.ID], cats, "column_name", "level_index")
+    _, indexes, _ = _encoded_listings(spark, data_dir)
+    return indexes.select(P.ID, "column_name", "level_index")
 
 
 def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot entries of listings' categories: one row per known value."""
-    encoded, encoding, cats = _encoded_listings(spark, data_dir)
-    indexer = encoding.stages[0]
-    learned = [(c, len(labels)) for c, labels in zip(indexer.getInputCols(), indexer.labelsArray)
-               if len(labels) > 0]
-    cats = [c for c, _ in learned]
-    slots = spark.createDataFrame(learned, "column_name string, num_slots int")
-    wide = encoded.select(P.ID, *[F.col(c + VECTOR_SUFFIX).alias(c) for c in cats])
-    long = wide.unpivot([P.ID], cats, "column_name", "vec")
-    entries = nonzero_entries(long, [P.ID, "column_name"], "vec")
-    # One row per category column: a tiny table, broadcast.
-    return entries.join(F.broadcast(slots), "column_name").select(
-        P.ID, "column_name", "slot", "value", "num_slots")
+    _, indexes, _ = _encoded_listings(spark, data_dir)
+    return indexes.where(F.col("level_index") < F.col("num_slots")).select(
+        P.ID, "column_name", F.col("level_index").alias("slot"), F.lit(1.0).alias("value"), "num_slots")
+
+
+def _feature_entries(spark: SparkSession, data_dir: str, listings: DataFrame | None = None) -> DataFrame:
+    rows, indexes, numerics = _encoded_listings(spark, data_dir, listings)
+    known = indexes.where(F.col("level_index") < F.col("num_slots")).select(
+        P.ID, (F.col("first_slot") + F.col("level_index")).alias("slot"), F.lit(1.0).alias("value"))
+    return numeric_entries(rows, [P.ID], numerics).unionByName(known)
 
 
 def assemble_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries (Id, slot, value) of each listing's model input vector."""
-    encoded, _, _ = _encoded_listings(spark, data_dir)
-    return nonzero_entries(encoded, [P.ID], "features")
+    return _feature_entries(spark, data_dir)
 
 
 def preview_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assembled entries of the five listings with the smallest Id."""
-    listings = tables.house_listings(spark, data_dir)
-    first = listings.orderBy(P.ID).limit(5)
-    encoded, _, _ = _encoded_listings(spark, data_dir, first)
-    return nonzero_entries(encoded, [P.ID], "features")
+    return _feature_entries(spark, data_dir, tables.house_listings(spark, data_dir).orderBy(P.ID).limit(5))
 
 
 def _line_rows(spark: SparkSession, data_dir: str) -> DataFrame:
