@@ -8,10 +8,12 @@ the shuffle, and no column is scanned more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelearn.session import fresh_path
+
 _FLOATS = (T.FloatType, T.DoubleType)
 
 
@@ -132,3 +134,77 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     return per_key.select(
         key, "rows", "distinct_rows",
         F.when(F.col("distinct_rows") == 1, "exact").otherwise("conflict").alias("kind"))
+
+
+def _counts_of_both(first: DataFrame, second: DataFrame, columns: list[str], as_type: str) -> DataFrame:
+    """(column_name, value, a, b): rows of each table that hold each value, written once."""
+    def side(df: DataFrame, a: int, b: int) -> DataFrame:
+        values = df.select(*[F.col(c).cast(as_type).alias(c) for c in columns])
+        return values.unpivot([], columns, "column_name", "value").select(
+            "*", F.lit(a).alias("a"), F.lit(b).alias("b"))
+
+    counts = side(first, 1, 0).unionByName(side(second, 0, 1)).groupBy("column_name", "value").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b"))
+    path = fresh_path(first.sparkSession, "value_counts")
+    counts.write.parquet(path)
+    return first.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def _value_range(value: Column) -> Column:
+    """A whole number that never falls as ``value`` grows: about 256 for each factor of e."""
+    size = F.floor(F.log1p(F.abs(value)) * 256)
+    return F.when(F.isnan(value), F.lit(2**63 - 1)).when(value < 0, -size).otherwise(size)
+
+
+def _largest_gap(counts: DataFrame) -> DataFrame:
+    """Per column, the largest difference of the two tables' cumulative shares.
+
+    Values are summed within ranges and ranges within columns, so a column with
+    very many distinct numbers is not put in order by one task.
+    """
+    known = counts.where(F.col("value").isNotNull()).withColumn("range", _value_range(F.col("value")))
+    ranges = known.groupBy("column_name", "range").agg(F.sum("a").alias("ra"), F.sum("b").alias("rb"))
+    column = Window.partitionBy("column_name")
+    before = column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(
+        "column_name", "range",
+        *[F.coalesce(F.sum(r).over(before), F.lit(0)).alias(f"before_{r}") for r in ("ra", "rb")],
+        *[F.sum(r).over(column).alias(f"all_{r}") for r in ("ra", "rb")])
+    within = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    share_a, share_b = (
+        F.try_divide(F.col(f"before_r{s}") + F.sum(s).over(within), F.col(f"all_r{s}")) for s in "ab")
+    gaps = known.join(ranges, ["column_name", "range"]).select(
+        "column_name", F.abs(share_a - share_b).alias("gap"))
+    return gaps.groupBy("column_name").agg(F.max("gap").alias("drift"))
+
+
+def column_drift(first: DataFrame, second: DataFrame, columns: list[str]) -> DataFrame:
+    """How far two tables differ in each of the columns they share.
+
+    Returns column_name, kind (category for text, else number), the share of nulls
+    in each table, and drift from 0 to 1. For a category it is the total variation
+    distance of the levels, null being a level; for a number the largest distance
+    between the two distributions, or null if either table has no value. Shares of
+    a table without rows are null.
+    """
+    text = [c for c in columns if isinstance(first.schema[c].dataType, T.StringType)]
+    numbers = [c for c in columns if c not in text]
+    rows_a, rows_b = F.lit(first.count()), F.lit(second.count())
+    share_a, share_b = F.try_divide("a", rows_a), F.try_divide("b", rows_b)
+    found = None
+    for kind, names, as_type in (("category", text, "string"), ("number", numbers, "double")):
+        if not names:
+            continue
+        counts = _counts_of_both(first, second, names, as_type)
+        null = F.col("value").isNull()
+        # One row per column on both sides; a table without rows still has its columns.
+        part = first.sparkSession.createDataFrame([(c, kind) for c in names], "column_name string, kind string")
+        part = part.join(counts.groupBy("column_name").agg(
+            F.coalesce(F.sum(F.when(null, share_a)), F.try_divide(F.lit(0), rows_a)).alias("first_null_share"),
+            F.coalesce(F.sum(F.when(null, share_b)), F.try_divide(F.lit(0), rows_b)).alias("second_null_share"),
+            (F.sum(F.abs(share_a - share_b)) / 2).alias("drift")), "column_name", "left")
+        if kind == "number":
+            part = part.drop("drift").join(_largest_gap(counts), "column_name", "left")
+        found = part if found is None else found.unionByName(part)
+    return found

@@ -14,6 +14,7 @@ from tablelearn.functions.numbering import with_row_numbers
 from tablelearn.operators.impute import column_modes
 from tablelearn.operators.profile import (
     approx_distinct,
+    column_drift,
     column_profile,
     constant_columns as constant_columns_of,
     duplicate_keys,
@@ -55,6 +56,32 @@ SALE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     for f in house_sales_schema().fields
 )
 
+_SHARED = [f for f in house_sales_schema().fields if f.name not in (P.ID, P.LABEL)]
+
+
+def _drift_sql(name: str, is_text: bool) -> str:
+    """Null shares and drift of one column between sales and listings."""
+    c = _q(name)
+    counts = (f"SELECT {c} AS v, count(*) FILTER (WHERE s) AS a, count(*) FILTER (WHERE NOT s) AS b FROM "
+              f"(SELECT {c}, true AS s FROM house_sales UNION ALL SELECT {c}, false FROM house_listings) GROUP BY {c}")
+    if is_text:
+        drift = f"SELECT sum(abs(a / ns - b / nl)) / 2 FROM ({counts})"
+    else:
+        drift = ("SELECT max(abs(ca / nullif(ta, 0) - cb / nullif(tb, 0))) FROM (SELECT sum(a) OVER (ORDER BY v) AS ca, "
+                 "sum(b) OVER (ORDER BY v) AS cb, sum(a) OVER () AS ta, sum(b) OVER () AS tb "
+                 f"FROM ({counts}) WHERE v IS NOT NULL)")
+    return (f"SELECT '{name}' AS column_name, '{'category' if is_text else 'number'}' AS kind, "
+            f"(SELECT count(*) - count({c}) FROM house_sales) / ns AS sales_null_share, "
+            f"(SELECT count(*) - count({c}) FROM house_listings) / nl AS listing_null_share, "
+            f"({drift}) AS drift FROM n")
+
+
+# Null shares and drift of every column that sales and listings share.
+SALE_LISTING_DRIFT_SQL = (
+    "WITH n AS (SELECT (SELECT count(*) FROM house_sales) AS ns, (SELECT count(*) FROM house_listings) AS nl) "
+    + " UNION ALL ".join(_drift_sql(f.name, f.dataType.simpleString() == "string") for f in _SHARED)
+)
+
 # Ids held by several sale rows, with how many distinct versions.
 DUPLICATE_SALE_IDS_SQL = """
 SELECT Id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
@@ -161,6 +188,14 @@ def unseen_listing_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_levels(sales, listings, text).withColumnRenamed("rows", "listing_rows")
 
 
+def listing_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the listings differ from the sales in each shared column, to judge
+    whether a model trained on the sales still fits."""
+    sales, listings = tables.house_sales(spark, data_dir), tables.house_listings(spark, data_dir)
+    return column_drift(sales, listings, [f.name for f in _SHARED]).withColumnsRenamed(
+        {"first_null_share": "sales_null_share", "second_null_share": "listing_null_share"})
+
+
 def number_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive row ids of the listings in Id order, numbered over range
     partitions instead of one global window."""
