@@ -9,8 +9,10 @@ together and the answer does not depend on partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.ml.tuning import CrossValidatorModel
@@ -23,6 +25,7 @@ from tablelearn.operators.forest import (
     class_scores,
     fit_each,
     pack_features,
+    param_grid,
     random_forest,
     tune_packed,
     with_assembler,
@@ -81,12 +84,84 @@ def tune(train: DataFrame, grid: list[ForestConfig] | None = None) -> CrossValid
     grid = sorted(grid or GRID, key=lambda c: (c.max_depth, c.num_trees, c.name))
     packed = pack_features(with_folds(train), PIXELS, [DIGIT_LABEL, "fold"])
     try:
-        return tune_packed(packed, PIXELS, grid, DIGIT_LABEL, "fold", FOREST_SEED,
+        forest = random_forest(grid[0], DIGIT_LABEL, FOREST_SEED)
+        return tune_packed(packed, PIXELS, forest, param_grid(forest, grid), DIGIT_LABEL, "fold",
                            NUM_FOLDS, PARALLELISM, cv_seed=FOLD_SEED)
     finally:
         packed.unpersist()
 
 
+@dataclass(frozen=True)
+class Candidate:
+    """A kind of classifier and the settings (parameter maps) to try on it."""
+
+    name: str
+    classifier: object
+    settings: list[dict]
+
+
+def default_candidates() -> list[Candidate]:
+    """The forest grid, then multinomial logistic regression at two strengths."""
+    forest = random_forest(GRID[0], DIGIT_LABEL, FOREST_SEED)
+    logistic = LogisticRegression(labelCol=DIGIT_LABEL, family="multinomial", maxIter=50)
+    return [
+        Candidate("random_forest", forest, param_grid(forest, GRID)),
+        Candidate("logistic_regression", logistic, [{logistic.regParam: r} for r in (0.01, 0.1)]),
+    ]
+
+
+def choose_classifier(images: DataFrame, candidates: list[Candidate], model_path: str) -> DataFrame:
+    """Tune every candidate on the same training rows and folds, and save the best.
+
+    One row per candidate: classifier, settings_tried, mean_f1 (of its best
+    setting over the folds), accuracy on the held-out images, and chosen. The
+    highest mean_f1 wins, a tie going to the candidate named first. The winner is
+    saved with its grid and fold metrics, replacing an earlier save.
+    """
+    train, held = split_images(images)
+    packed = pack_features(with_folds(train), PIXELS, [DIGIT_LABEL, "fold"])
+    try:
+        tuned = [tune_packed(packed, PIXELS, c.classifier, c.settings, DIGIT_LABEL, "fold",
+                             NUM_FOLDS, PARALLELISM, cv_seed=FOLD_SEED) for c in candidates]
+    finally:
+        packed.unpersist()
+    means = [float(max(model.avgMetrics)) for model in tuned]
+    best = means.index(max(means))
+    save_model(tuned[best], model_path)
+    rows = [(c.name, len(c.settings), mean, accuracy(model.transform(held), DIGIT_LABEL), i == best)
+            for i, (c, mean, model) in enumerate(zip(candidates, means, tuned))]
+    return images.sparkSession.createDataFrame(
+        rows, "classifier string, settings_tried int, mean_f1 double, accuracy double, chosen boolean")
+
+
+def contradicted_labels(images: DataFrame, config: ForestConfig) -> DataFrame:
+    """Labeled images whose label a forest fitted without them contradicts.
+
+    Images are dealt into folds by their pixels, so copies of an image are
+    judged by the same forest, which has seen none of them. Returns pixels,
+    label, prediction and label_probability, one row per contradicted row.
+    """
+    folded = with_folds(images)
+    packed = pack_features(folded, PIXELS, [DIGIT_LABEL, "fold"])
+    forest = random_forest(config, DIGIT_LABEL, FOREST_SEED)
+    try:
+        with ThreadPoolExecutor(NUM_FOLDS) as pool:
+            models = list(pool.map(lambda k: forest.fit(packed.where(F.col("fold") != k)),
+                                   range(NUM_FOLDS)))
+    finally:
+        packed.unpersist()
+    judged = None
+    for k, model in enumerate(models):
+        part = with_assembler(PIXELS, model).transform(folded.where(F.col("fold") == k)).select(
+            F.array(*PIXELS).alias("pixels"), F.col(DIGIT_LABEL).cast("double").alias("label"),
+            "prediction",
+            # A class that the other folds lack has no slot: the forest gives it 0.
+            F.coalesce(F.get(vector_to_array("probability"), F.col(DIGIT_LABEL).cast("int")),
+                       F.lit(0.0)).alias("label_probability"))
+        judged = part if judged is None else judged.unionByName(part)
+    return judged.where(F.col("prediction") != F.col("label"))
+
+
 def fit_forest(train: DataFrame, config: ForestConfig = DEFAULT_FOREST):
     """Fit one forest on packed training rows; returns a raw-row scoring pipeline."""
     packed = pack_features(train, PIXELS, [DIGIT_LABEL])
@@ -282,6 +357,17 @@ def digit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def choose_digit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest against logistic regression on the digit images; the best is saved."""
+    return choose_classifier(tables.digit_images(spark, data_dir), default_candidates(),
+                             fresh_path(spark, "chosen_digit_model"))
+
+
+def suspect_digit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labeled images to review: a deep forest that never saw them disagrees."""
+    return contradicted_labels(tables.digit_images(spark, data_dir), GRID[-1])
+
+
 def compare_forest_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of every named forest setting.
 
