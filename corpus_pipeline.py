@@ -1,9 +1,10 @@
-"""From raw documents to token ids in training order.
+"""From raw documents to token ids and their training order.
 
 Five stages, each a function of (spark, docs, data folder) that returns a
 DataFrame. ``run`` writes the result of each stage as Parquet in the session's
 checkpoint folder and reads it again for the next, so a lost executor never
-repeats an earlier stage.
+repeats an earlier stage. Sorted by train_position, train_copy and doc_id, the
+result is in training order.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelearn.llm.byte_pairs import encode_documents, read_vocabulary
-from tablelearn.llm.mixing import mix_documents
+from tablelearn.llm.mixing import ORDER, mix_documents
 from tablelearn.llm.near_duplicates import one_of_each_group
 from tablelearn.llm.quality_classifier import keep_good_documents
 from tablelearn.llm.quality_rules import keep_clean_documents
@@ -38,12 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and order the documents by the sources' weights."""
-    return mix_documents(docs)
+    return mix_documents(docs, with_order=True)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, in the order of the mix."""
-    return encode_documents(docs, read_vocabulary(os.environ["TOKENIZER_DIR"]))
+    """Token ids of each document, with the columns that give its place in the mix."""
+    return encode_documents(docs, read_vocabulary(os.environ["TOKENIZER_DIR"]), keep=ORDER)
 
 
 STAGES = [

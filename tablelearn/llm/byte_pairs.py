@@ -17,7 +17,7 @@ import json
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -207,16 +207,18 @@ def _codec(content: str) -> WordCodec:
     return _LOADED[key]
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Encode every whole text and decode it again.
 
     ``vocabulary`` is the content of a tokenizer file. Returns doc_id, ids
     (array; left out without ``with_ids``), n_tokens, ids_sha256 (of the ids as
     little-endian unsigned 32-bit integers) and decoded_sha256 (of the decoded
-    text). A null text counts as an empty one, which has no tokens.
+    text), and the columns ``keep`` of ``docs``. A null text counts as an empty
+    one, which has no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
+    schema += "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
@@ -232,9 +234,10 @@ def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = True) ->
                 }
                 if with_ids:
                     columns["ids"] = pa.array([np.frombuffer(c, dtype="<i4") for c in codes], pa.list_(pa.int32()))
+                columns |= {name: batch.column(name).slice(begin, end - begin) for name in keep}
                 yield pa.record_batch(columns)
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
     return rows.mapInArrow(work, schema)
 
 

@@ -32,6 +32,9 @@ CURRICULUM = [
     [(0.0, 1.5), (1.0, 0.5)],
 ]
 
+#: Columns that tell when a document is read: position in the run, and how often it was read before.
+ORDER = ("train_position", "train_copy")
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -152,14 +155,22 @@ def plan_mix(
     )
 
 
-def mix_documents(docs: DataFrame, curriculum: list[list[tuple[float, float]]] = CURRICULUM, max_repeats: int = MAX_REPEATS) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, curriculum: list[list[tuple[float, float]]] = CURRICULUM,
+    max_repeats: int = MAX_REPEATS, with_order: bool = False,
+) -> DataFrame:
     """The documents in training order, whole, each as often as it is read.
 
-    Rows have the columns of ``docs`` and are range-sorted by position.
+    Rows have the columns of ``docs`` and are range-sorted by position. Files
+    do not keep that order when they are read again; ``with_order`` adds the
+    columns ``ORDER``, by which (then by doc_id) it can be restored.
     """
     plan = plan_mix(docs, curriculum, max_repeats, whole_documents=True)
-    reads = plan.select(F.col("doc_id").alias("__read"), F.explode("takes.position").alias("__position"))
-    return docs.join(reads, F.col("doc_id") == F.col("__read")).orderBy("__position", "__read").select(*[docs[c] for c in docs.columns])
+    reads = plan.select(F.col("doc_id").alias("__read"), F.explode("takes").alias("__take"))
+    order = [F.col("__take")[field].alias(name) for field, name in zip(("position", "copy"), ORDER)] if with_order else []
+    return docs.join(reads, F.col("doc_id") == F.col("__read")).orderBy("__take.position", "__take.copy", "__read").select(
+        *[docs[c] for c in docs.columns], *order
+    )
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
