@@ -28,8 +28,8 @@ def classify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
-    return keep_clean_documents(docs, read_table(spark, data_dir, "labels"))
+    """Drop the documents that break a quality rule, with cutoffs learned from all labelled documents."""
+    return keep_clean_documents(docs, read_table(spark, data_dir, "labels"), read_table(spark, data_dir, "documents"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

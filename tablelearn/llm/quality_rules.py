@@ -180,15 +180,22 @@ def choose_cutoffs(
     )
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", examples: DataFrame | None = None) -> DataFrame:
     """Counts and verdict for each document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too few words, or mostly repeated ones) and kept. ``docs``
     needs doc_id, text and the stratum column, where null is a stratum too.
+    ``examples`` has the labelled documents, by default ``docs``. Where ``docs``
+    were filtered before, give the unfiltered ones: without their bad documents
+    no cutoff shows a gain.
     """
-    measures = stored(text_measures(docs.withColumn("stratum", F.col(stratum).cast("string")), "stratum"), "measures")
-    rules = choose_cutoffs(measures, labels, "stratum")
+
+    def measured(texts: DataFrame) -> DataFrame:
+        return stored(text_measures(texts.withColumn("stratum", F.col(stratum).cast("string")), "stratum"), "measures")
+
+    measures = measured(docs)
+    rules = choose_cutoffs(measures if examples is None else measured(examples), labels, "stratum")
     # Strata times rules: one map for each stratum.
     limits = rules.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
     limits = limits.withColumnRenamed("stratum", "of")
@@ -206,6 +213,6 @@ def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def keep_clean_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    return docs.join(judge_documents(docs, labels).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def keep_clean_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The documents that the rules keep, with all their columns; cutoffs are learned from ``examples``."""
+    return docs.join(judge_documents(docs, labels, examples=examples).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)

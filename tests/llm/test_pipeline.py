@@ -5,6 +5,7 @@ import os
 import corpus_pipeline
 from tablelearn.llm import byte_pairs, mixing
 from tablelearn.llm.storage import stored
+from tablelearn.session import fresh_path
 from tests.llm.texts import documents
 
 
@@ -18,3 +19,16 @@ def test_token_ids_can_be_read_in_training_order(spark):
     assert [(r.train_position, r.train_copy, r.doc_id) for r in encoded] == sorted(expected)
     ids = {r.doc_id: r.ids for r in byte_pairs.encode_documents(docs, byte_pairs.read_vocabulary(os.environ["TOKENIZER_DIR"])).collect()}
     assert all(r.ids == ids[r.doc_id] for r in encoded) and len(encoded) > len(ids) / 2
+
+
+def test_rules_learn_from_documents_that_were_dropped_before(spark):
+    """Made-up texts: those full of symbols are labelled bad, and an earlier stage dropped all but one of them."""
+    rows = [(i, " ".join(f"{'$$#' if i % 4 == 0 else ''}u{i}x{k}" for k in range(150)), "en") for i in range(2400)]
+    data_dir = fresh_path(spark, "data")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i, _, _ in rows if i], "doc_id long, quality int")
+    labels.write.parquet(f"{data_dir}/labels.parquet")
+    left = docs.where("doc_id = 0 or doc_id % 4 > 0")
+    kept = {r.doc_id for r in corpus_pipeline.apply_rules(spark, left, data_dir).collect()}
+    assert kept == {i for i, _, _ in rows if i % 4}
