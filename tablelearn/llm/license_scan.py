@@ -1,30 +1,46 @@
-"""Find license notices inside documents.
-
-The text is cut into overlapping windows, twice as long as a notice and one
-notice apart, so that every occurrence lies whole in one of them. MinHash bands
-of the windows retrieve the notices that may occur there; the number of bands is
-set so that a notice found to the asked share is missed with a chance below
-``MISS``. A retrieved notice is then checked exactly: the share of its word
-shingles that the document holds at that place must reach the threshold.
+"""Find license notices and license texts inside documents.
+
+Words are compared in small letters and without punctuation at their edges;
+words of nothing but punctuation, such as comment signs, are skipped. Every run
+of a few words (a shingle) that some template holds is looked up exactly. Where
+enough of a template's shingles stand close together, the share of them that the
+document holds there decides. Identifiers after ``SPDX-License-Identifier`` and
+Creative Commons codes and addresses are read directly. Of findings that overlap
+the one that matches most words counts, so a notice quoted in a longer license,
+or the same header with another version, is not reported.
 """
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.text import mix, shingle_hashes, text_chunks, word_hashes, word_spans
+from tablelearn.llm.text import shingle_hashes, text_chunks, word_hashes, word_spans
 from tablelearn.sources.tables import read_table
 
+#: Words in a shingle of long templates, and of those under ``SHORT_NOTICE`` words.
 SHINGLE_WORDS = 5
+SHORT_SHINGLE_WORDS = 3
+SHORT_NOTICE = 20
 CONTAINMENT = 0.8
-MISS = 1e-6
+
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by"
+    " the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+_GNU_NAMES = {"GPL": "General Public License", "LGPL": "Lesser General Public License", "AGPL": "Affero General Public License"}
+_GNU_VERSIONS = [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 
 #: Notices by license identifier, as authors commonly write them.
 NOTICES = [
@@ -34,92 +50,202 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "under the Apache 2.0 license"),
+    ("Apache-2.0", "under the Apache-2.0 license"),
+    ("MIT", "under the MIT License"),
+    ("MIT", "under an MIT license"),
+    ("MIT", "under the terms of the MIT license"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MPL-2.0", "under the Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License, version 2.0"),
+    ("ISC", "under the ISC License"),
+    ("Unlicense", "released into the public domain under the Unlicense"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSD-2-Clause", "under the BSD 2-Clause License"),
+    ("BSD-2-Clause", "under the 2-Clause BSD License"),
+    ("BSD-2-Clause", "under the Simplified BSD License"),
+    ("BSD-3-Clause", "under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "under the 3-Clause BSD License"),
+    ("BSD-3-Clause", "under the New BSD License"),
+    ("BSD", "under the BSD License"),
+    ("BSD", "governed by a BSD-style license"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    *[(f"{kind}-{v}", _GNU.format(_GNU_NAMES[kind], v.removesuffix(".0"))) for kind, v in _GNU_VERSIONS],
+    *[(f"{kind}-{v}", f"GNU {_GNU_NAMES[kind]}{link} {n}") for kind, v in _GNU_VERSIONS for link in (" version", " v.", "") for n in {v, v.removesuffix(".0")}],
+    *[(f"{kind}-{v}", f"under the {kind}{mark}{v.removesuffix('.0')}") for kind, v in _GNU_VERSIONS for mark in ("v", " v", "-", " version ")],
+    *[(f"CC-{code}-{v}", f"Creative Commons {name} {v}") for code, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")],
 ]
 
+_IDENTIFIER = rb"\(*[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?(?:\s+with\s+[a-z0-9.-]*[a-z0-9])?\)*"
+_MARK = re.compile(
+    rb"spdx-license-identifier:[ \t]*(?P<spdx>" + _IDENTIFIER + rb"(?:[ \t]+(?:and|or)[ \t]+" + _IDENTIFIER + rb")*)"
+    rb"|creativecommons\.org/licenses/(?P<path>by(?:-nc)?(?:-sa|-nd)?)/(?P<release>\d\.\d)"
+    rb"|\bcc[ -](?P<code>by(?:-nc)?(?:-sa|-nd)?)[ -](?P<version>\d\.\d)",
+    re.IGNORECASE,
+)
+_MARK_START = re.compile(rb"spdx-license-identifier:|creativecommons\.org/|\bcc[ -]by", re.IGNORECASE)
+
+_EDGE = np.zeros(256, dtype=bool)
+_EDGE[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
+
 
 @dataclass(frozen=True)
 class Template:
-    """A notice's name and its distinct shingles."""
+    """A notice's name, its distinct shingles, their size in words, and how many there are with repeats."""
 
     name: str
     shingles: np.ndarray
+    size: int
     length: int
 
+    @property
+    def reach(self) -> int:
+        """Words within which an occurrence is looked for; some may be put in between."""
+        return self.length + max(2, self.length // 2)
+
+
+@dataclass(frozen=True)
+class Finding:
+    """A license in words ``first`` to ``last`` of a text; ``words`` tells how many of them match."""
+
+    text: int
+    first: int
+    last: int
+    words: int
+    share: float
+    name: str
+
 
-def template(name: str, text: str, size: int = SHINGLE_WORDS) -> Template:
-    """Prepare a notice; it needs at least ``size`` words."""
-    found = [shingle_hashes(word_hashes(data, *word_spans(data, at)[:2]), size) for _, _, data, at in text_chunks(pa.array([text]))]
-    if not found or not len(found[0]):
+def license_texts() -> list[tuple[str, str]]:
+    """The full license texts that come with the library, by identifier."""
+    return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and place in the text of each word, without punctuation at its edges."""
+    starts, ends, first = word_spans(data, offsets)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    place = np.arange(len(starts)) - first[owner]
+    inner = np.append(np.flatnonzero(~_EDGE[data]), len(data))
+    odd = np.flatnonzero(_EDGE[data[starts]])
+    starts[odd] = np.minimum(inner[np.searchsorted(inner, starts[odd])], ends[odd])
+    odd = np.flatnonzero((starts < ends) & _EDGE[data[ends - 1]])
+    ends[odd] = inner[np.searchsorted(inner, ends[odd]) - 1] + 1
+    kept = np.flatnonzero(starts < ends)
+    return word_hashes(data, starts[kept], ends[kept]), owner[kept], place[kept]
+
+
+def template(name: str, text: str) -> Template:
+    """Prepare a notice; it needs at least ``SHORT_SHINGLE_WORDS`` words."""
+    found = [plain_words(data, at)[0] for _, _, data, at in text_chunks(pa.array([text]))]
+    words = found[0] if found else np.zeros(0, dtype=np.uint64)
+    size = SHORT_SHINGLE_WORDS if len(words) < SHORT_NOTICE else SHINGLE_WORDS
+    shingles = shingle_hashes(words, size)
+    if not len(shingles):
         raise ValueError(f"the notice {name} has fewer than {size} words")
-    return Template(name, np.unique(found[0]), len(found[0]))
+    return Template(name, np.unique(shingles), size, len(shingles))
 
 
-def band_count(containment: float = CONTAINMENT, miss: float = MISS) -> int:
-    """Bands of one MinHash value each that miss a contained notice with chance ``miss`` at most.
+def _occurrences(at: np.ndarray, shingles: np.ndarray, t: Template, containment: float) -> Iterator[tuple[int, int, int]]:
+    """(first, last, distinct shingles) of each place; ``at`` has the rising positions of the template's shingles."""
+    least = int(np.ceil(containment * len(t.shingles) - 1e-9))
+    stops = np.searchsorted(at, at + t.reach)
+    done = 0
+    for i in np.flatnonzero(stops - np.arange(len(at)) >= least).tolist():
+        if i < done:
+            continue
+        new = np.unique(shingles[i : stops[i]], return_index=True)[1]
+        if len(new) >= least:
+            done = i + int(new.max()) + 1
+            yield i, done - 1, len(new)
 
-    A window has at most two shingles for each of the notice's, so their Jaccard
-    similarity is at least containment / (3 - containment).
-    """
-    return math.ceil(math.log(miss) / math.log(1 - containment / (3 - containment)))
 
+def _marks(data: np.ndarray, offsets: np.ndarray) -> Iterator[Finding]:
+    """Licenses named by an identifier, a code or an address."""
+    raw = data.tobytes()
+    starts = first = None
+    for begin in _MARK_START.finditer(raw):
+        text = int(np.searchsorted(offsets, begin.start(), side="right")) - 1
+        mark = _MARK.match(raw, begin.start(), int(offsets[text + 1]))
+        if mark is None:
+            continue
+        if starts is None:
+            starts, _, first = word_spans(data, offsets)
+        words = [int(np.searchsorted(starts, x, side="right") - 1 - first[text]) for x in (mark.start(), mark.end() - 1)]
+        if mark["spdx"]:
+            # A license with an exception counts as the license.
+            names = re.split(r"\s+(?:and|or)\s+", re.sub(r"\s+with\s+[^\s()]+|[()]", "", mark["spdx"].decode(), flags=re.I), flags=re.I)
+            names = [re.sub(r"(-only|-or-later|\+)$", "", name, flags=re.I) for name in names]
+        else:
+            names = [f"CC-{(mark['path'] or mark['code']).decode().upper()}-{(mark['release'] or mark['version']).decode()}"]
+        for name in dict.fromkeys(names):
+            yield Finding(text, *words, words[1] - words[0] + 1, 1.0, name)
 
-def _windows(shingles: np.ndarray, step: int) -> np.ndarray:
-    """Smallest value in each window of two steps."""
-    parts = np.minimum.reduceat(shingles, np.arange(0, len(shingles), step))
-    return np.minimum(parts, np.append(parts[1:], parts[-1]))
 
+def _without_overlaps(findings: list[Finding]) -> Iterator[Finding]:
+    """Of findings that overlap, those that match most words; equal places may name several licenses."""
+    group: list[Finding] = []
+    end = (-1, -1)
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """License notices in each document.
+    def best() -> Iterator[Finding]:
+        kept: list[Finding] = []
+        for f in sorted(group, key=lambda f: (-f.words, -f.share)):
+            if all(f.last < k.first or k.last < f.first or ((f.first, f.last) == (k.first, k.last) and f.name != k.name and f.words == k.words) for k in kept):
+                kept.append(f)
+        yield from kept
+
+    for f in sorted(findings, key=lambda f: (f.text, f.first)):
+        if (f.text, f.first) > end:
+            yield from best()
+            group = []
+        group.append(f)
+        end = max(end, (f.text, f.last))
+    yield from best()
+
+
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT) -> DataFrame:
+    """Licenses named or quoted in each document.
 
     Returns a row for each document and license found: doc_id, license, places
     (how often), word_at (the word where the first begins, from 0) and
     containment (of the best). Documents without a notice, and null and empty
-    texts, give no row. ``docs`` needs doc_id and text.
+    texts, give no row. ``docs`` needs doc_id and text. ``notices`` are by
+    default ``NOTICES`` and the full texts.
     """
-    templates = [template(*notice) for notice in notices]
-    bands = [np.uint64(b) for b in mix(np.arange(1, band_count(containment) + 1, dtype=np.uint64)) | np.uint64(1)]
-    lengths = sorted({t.length for t in templates})
-
-    def found(shingles: np.ndarray, owner: np.ndarray) -> Iterator[tuple[int, str, int, float]]:
-        """(text, license, first shingle, containment) of each occurrence."""
-        near = {id(t): set() for t in templates}
-        for band in bands:
-            values = mix(shingles * band)
-            for length in lengths:
-                lowest = _windows(values, length)
-                for t in templates:
-                    if t.length == length:
-                        near[id(t)].update(np.flatnonzero(lowest == mix(t.shingles * band).min()).tolist())
-        for t in templates:
-            last = -1
-            for window in sorted(near[id(t)]):
-                begin = max(0, window * t.length)
-                places = begin + np.flatnonzero(np.isin(shingles[begin : begin + 3 * t.length], t.shingles))
-                for text in np.unique(owner[places]):
-                    own = places[owner[places] == text]
-                    share = len(np.unique(shingles[own])) / len(t.shingles)
-                    if share >= containment and own[0] > last:
-                        last = own[-1]
-                        yield int(text), t.name, int(own[0]), share
+    templates = [template(*notice) for notice in (NOTICES + license_texts() if notices is None else notices)]
+    known = {size: np.unique(np.concatenate([t.shingles for t in templates if t.size == size])) for size in {t.size for t in templates}}
+    gap = max((t.reach for t in templates), default=0)
+
+    def found(data: np.ndarray, offsets: np.ndarray) -> Iterator[Finding]:
+        yield from _marks(data, offsets)
+        words, owner, place = plain_words(data, offsets)
+        for size, wanted in known.items():
+            shingles = shingle_hashes(words, size)
+            likely = np.zeros(1 << 16, dtype=bool)
+            likely[wanted >> np.uint64(48)] = True
+            at = np.flatnonzero(likely[shingles >> np.uint64(48)])
+            at = at[(owner[at] == owner[at + size - 1]) & np.isin(shingles[at], wanted)]
+            if not len(at):
+                continue
+            hits, apart = shingles[at], at + owner[at] * gap  # no occurrence spans two texts
+            for t in templates:
+                if t.size == size:
+                    own = np.flatnonzero(np.isin(hits, t.shingles))
+                    for i, j, n in _occurrences(apart[own], hits[own], t, containment):
+                        first, last = at[own[i]], at[own[j]] + size - 1
+                        yield Finding(int(owner[first]), int(place[first]), int(place[last]), n + size - 1, n / len(t.shingles), t.name)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: dict[tuple[int, str], list] = {}
-            for begin, end, data, offsets in text_chunks(batch.column("text")):
-                starts, ends, first = word_spans(data, offsets)
-                shingles = shingle_hashes(word_hashes(data, starts, ends), SHINGLE_WORDS)
-                owner = np.repeat(np.arange(end - begin), np.diff(first))
-                if len(shingles):
-                    tail = owner[SHINGLE_WORDS - 1 :]
-                    whole = owner[: len(shingles)] == tail  # a shingle over two texts belongs to none
-                    kept = np.flatnonzero(whole)
-                    if len(kept):
-                        for text, name, at, share in found(shingles[kept], tail[kept]):
-                            row = rows.setdefault((begin + text, name), [0, int(kept[at] - first[text]), 0.0])
-                            row[0] += 1
-                            row[1] = min(row[1], int(kept[at] - first[text]))
-                            row[2] = max(row[2], share)
+            for begin, _, data, offsets in text_chunks(batch.column("text")):
+                for f in _without_overlaps(list(found(data, offsets))):
+                    row = rows.setdefault((begin + f.text, f.name), [0, f.first, 0.0])
+                    row[0] += 1
+                    row[1] = min(row[1], f.first)
+                    row[2] = max(row[2], f.share)
             if rows:
                 ids = batch.column("doc_id").to_pylist()
                 yield pa.record_batch(
@@ -136,5 +262,5 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """License notices in all ``documents``."""
+    """Licenses in all ``documents``."""
     return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -141,6 +141,24 @@ def test_license_notices_are_found(spark):
     assert got == {(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)}
 
 
+def test_license_wordings_and_full_texts_are_found(spark):
+    """Made-up texts around real notices: other endings, comment signs, identifiers and whole licenses."""
+    full = dict(license_scan.license_texts())
+    cases = [
+        ("Released under the MIT License, see the file next to this one", {"MIT"}),
+        ("Licensed under the Apache License, Version 2.0", {"Apache-2.0"}),
+        ("use of this source code is governed by a BSD-style license (see below)", {"BSD"}),
+        ("// SPDX-License-Identifier: (LGPL-2.1-or-later OR MIT)\nint x;", {"LGPL-2.1", "MIT"}),
+        ("texts are CC BY-SA 4.0.", {"CC-BY-SA-4.0"}), ("see https://creativecommons.org/licenses/by/4.0/", {"CC-BY-4.0"}),
+        ("released under the same terms, in the license room", set()),
+        *[("\n".join(f" * {line}" for line in text.split("\n")), {name}) for name, text in full.items()],
+    ]
+    rows = [(i, f"some words before\n{text}\nand some after") for i, (text, _) in enumerate(cases)]
+    got = {(r.doc_id, r.license) for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(i, name) for i, (_, names) in enumerate(cases) for name in names}
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-3-Clause"} <= set(full)
+
+
 def test_likelihood_counts_and_order(docs, texts):
     learned = {d for d in texts if d % 2 == 0}
     got = {r.doc_id: r for r in context_mixing.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
