@@ -12,8 +12,10 @@ taken off every count (``DISCOUNT``) goes to the speller, so
     P(word) = (count - discount + discount * distinct words * P(spelling)) / all words
 
 Everything is learned from all training documents: word counts by a grouped sum,
-context counts in tables of fixed size that tasks fill and add up. A word's
-probability is worked out once for each distinct word and joined to the documents.
+the speller's counts in tables of fixed size that tasks fill and add up. The chance
+of a word in running text mixes how often it came after the same two words, after
+the same one, and its chance on its own. It is worked out once for each distinct
+run of three words, by grouped sums over all training texts, and joined to the documents.
 """
 
 from __future__ import annotations
@@ -39,8 +41,8 @@ TABLE_BITS = 22
 #: What the speller gets of each word's count.
 DISCOUNT = 0.75
 
-#: The most frequent words, which tasks look up on the spot; the others are joined.
-COMMON_WORDS = 200_000
+#: Stands for the end of a text among the hashes of words.
+END = 0x5BD1E995_27D4EB2F
 
 #: Parts in which the mixer learns; their weights are averaged.
 LEARNERS = 32
@@ -233,6 +235,7 @@ def fit_mixing_model(words: DataFrame) -> MixingModel:
         words.repartition(LEARNERS, "hash").sortWithinPartitions("hash", "word")
         .mapInArrow(learn, "total double, weights binary, hits binary").collect()
     )
+    shared.destroy()
     if parts:
         shares = np.array([r["total"] for r in parts])
         learned = np.stack([np.frombuffer(r["weights"]) for r in parts]).reshape(-1, *start.shape)
@@ -241,6 +244,70 @@ def fit_mixing_model(words: DataFrame) -> MixingModel:
     return model
 
 
+def words_in_context(docs: DataFrame) -> DataFrame:
+    """(doc_id, two, one, word, learned, bytes) of every word and end mark.
+
+    ``one`` is the hash of the word before, ``two`` that of the two words before.
+    The end mark carries the size of its text.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            learned = batch.column("learned").to_numpy(zero_copy_only=False)
+            for begin, end, data, offsets in text_chunks(batch.column("text")):
+                starts, ends, first = word_spans(data, offsets)
+                owner = np.repeat(np.arange(end - begin), np.diff(first) + 1)
+                marks = first[1:] + np.arange(end - begin)
+                word = np.full(len(owner), END, dtype=np.int64).view(np.uint64)
+                inside = np.ones(len(owner), dtype=bool)
+                inside[marks] = False
+                word[inside] = word_hashes(data, starts, ends)
+                one = np.append(np.uint64(END), word[:-1])  # a text begins after an end mark
+                two = np.append(np.uint64(END), one[:-1])
+                two[one == np.uint64(END)] = END
+                size = np.zeros(len(owner), dtype=np.int64)
+                size[marks] = np.diff(offsets)
+                two = mix(two * np.uint64(0x9E3779B97F4A7C15) + one)
+                for at in range(0, len(owner), 50_000):
+                    part = slice(at, at + 50_000)
+                    row = begin + owner[part]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": pa.array(ids[row].astype(np.int64)), "two": pa.array(two[part].view(np.int64)), "one": pa.array(one[part].view(np.int64)),
+                            "word": pa.array(word[part].view(np.int64)), "learned": pa.array(learned[row].astype(np.int64)), "bytes": pa.array(size[part]),
+                        }
+                    )
+
+    return docs.mapInArrow(work, "doc_id long, two long, one long, word long, learned long, bytes long")
+
+
+def context_scores(tokens: DataFrame, alone: DataFrame) -> DataFrame:
+    """(two, one, word, n, score) of each distinct word in its context; score is log10 of its probability.
+
+    ``alone`` has word, n and the score without context. A context gives what is
+    taken off its counts to the next shorter one, so that the chances of all
+    words still sum to 1. A context never met leaves them as they are.
+    """
+
+    def mixed(times: str, shorter: str) -> Column:
+        share = F.greatest(F.col(times) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col(shorter)
+        return F.when(F.col("total") > 0, share / F.col("total")).otherwise(F.col(shorter))
+
+    def totals(counts: DataFrame, context: str, times: str) -> DataFrame:
+        return counts.groupBy(context).agg(F.sum(times).alias("total"), F.count(F.when(F.col(times) > 0, 1)).alias("kinds"))
+
+    triples = stored(tokens.groupBy("two", "one", "word").agg(F.sum("learned").alias("after_two")), "triples")
+    pairs = stored(triples.groupBy("one", "word").agg(F.sum("after_two").alias("after_one")), "pairs")
+    alone = alone.withColumn("chance", F.pow(F.lit(10.0), "score")).drop("score")
+    by_one = pairs.join(totals(pairs, "one", "after_one"), "one").join(alone, "word").select(
+        "one", "word", "n", mixed("after_one", "chance").alias("chance")
+    )
+    return triples.join(totals(triples, "two", "after_two"), "two").join(by_one, ["one", "word"]).select(
+        "two", "one", "word", "n", F.log10(mixed("after_two", "chance")).alias("score")
+    )
+
+
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """Score every whole text by what the documents where ``learned`` holds teach.
 
@@ -271,66 +338,22 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
                 yield pa.record_batch({"hash": batch.column("hash"), "n": batch.column("n"), "score": pa.array(score)})
 
     scored = stored(words.mapInArrow(score, "hash long, n long, score double"), "word-scores")
+    model.destroy()
     total, known = total + ends, known + (ends > 0)
     more = float(np.log10((total - ends + 1) / (total + 2)))  # another word follows
     stop = float(np.log10((ends + 1) / (total + 2)))
-    common = scored.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toArrow().sort_by("hash")
-    table = [common[c].to_numpy() for c in ("hash", "n", "score")]
-    del common
-    lookup = spark.sparkContext.broadcast(table)
-    scale = float(np.log10(total + known + 1))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, times, scores = lookup.value
-        logs = np.log10(times + 1.0)
-        for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            for begin, end, data, offsets in text_chunks(batch.column("text")):
-                rows = end - begin
-                starts, ends_, first = word_spans(data, offsets)
-                hashes = word_hashes(data, starts, ends_).view(np.int64)
-                found, back = np.unique(hashes, return_inverse=True)
-                at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
-                hit = keys[at] == found if len(keys) else np.zeros(len(found), dtype=bool)
-                owner = np.repeat(np.arange(rows), np.diff(first))
-                if len(keys):
-                    value = [np.where(hit, x[at], 0)[back] for x in (times > 0, logs, scores)]
-                else:
-                    value = [np.zeros(len(hashes))] * 3
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(ids[begin:end]), "hash": pa.array(mix(ids[begin:end].view(np.uint64)).view(np.int64)),
-                        "rare": pa.array(np.zeros(rows, dtype=bool)), "tokens": pa.array(np.diff(first).astype(np.int64)),
-                        "bytes": pa.array(np.diff(offsets)), "known": pa.array(np.bincount(owner, value[0], minlength=rows).astype(np.int64)),
-                        "base": pa.array(np.bincount(owner, value[1], minlength=rows)), "score": pa.array(np.bincount(owner, value[2], minlength=rows)),
-                    }
-                )
-                rest = np.flatnonzero(~hit[back])
-                if len(rest):
-                    zeros = np.zeros(len(rest))
-                    whole = pa.array(zeros.astype(np.int64))
-                    yield pa.record_batch(
-                        {
-                            "doc_id": pa.array(ids[begin + owner[rest]]), "hash": pa.array(hashes[rest]), "rare": pa.array(np.ones(len(rest), dtype=bool)),
-                            "tokens": whole, "bytes": whole, "known": whole, "base": pa.array(zeros), "score": pa.array(zeros),
-                        }
-                    )
-
-    parts = docs.mapInArrow(add, "doc_id long, hash long, rare boolean, tokens long, bytes long, known long, base double, score double")
-    rare = scored.select(F.col("hash").alias("of"), "n", F.col("score").alias("own"))
-    joined = parts.join(rare, F.col("rare") & (F.col("hash") == F.col("of")), "left")
-    sums = joined.groupBy("doc_id").agg(
-        F.sum("tokens").alias("words"), F.sum("bytes").alias("bytes"),
-        F.sum(F.col("known") + F.when(F.col("n") > 0, 1).otherwise(0)).alias("known"),
-        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1.0), F.lit(0.0))).alias("base"),
-        F.sum(F.col("score") + F.coalesce("own", F.lit(0.0))).alias("score"),
+    end = spark.createDataFrame([(END, ends, stop)], "hash long, n long, score double")
+    alone = scored.withColumn("score", F.col("score") + more).union(end).withColumnRenamed("hash", "word")
+    tokens = words_in_context(docs)
+    sums = tokens.drop("one").join(context_scores(tokens, alone).drop("one"), ["two", "word"]).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_tokens"), F.sum("bytes").alias("bytes"), F.count(F.when(F.col("n") > 0, 1)).alias("n_known"),
+        F.sum(F.log10(F.col("n") + 1.0)).alias("base"), F.sum("score").alias("score"),
     )
-    score_ = F.col("score") + F.col("words") * more + F.lit(stop)
+    scale = float(np.log10(total + known + 1))
     return sums.select(
-        "doc_id", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + F.lit(int(ends > 0))).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.lit(float(np.log10(ends + 1.0))) - (F.col("words") + 1) * scale).alias("base_score"),
-        score_.alias("score"), (-score_ / float(np.log10(2)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"),
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * scale).alias("base_score"),
+        "score", (-F.col("score") / float(np.log10(2)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

@@ -171,6 +171,26 @@ def test_likelihood_counts_and_order(docs, texts):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_likelihood_depends_on_the_order_of_words(spark):
+    """Made-up sentences; the held-out texts have the same words in and out of order."""
+    line = "the old man read a long book by the open window"
+    rows = [(i, f"{line} on day {i}") for i in range(0, 80, 2)] + [(1, line), (3, " ".join(sorted(line.split())))]
+    got = {r.doc_id: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 2 == 0).collect()}
+    assert got[1].base_score == pytest.approx(got[3].base_score)
+    assert got[1].score > got[3].score + 5 and got[1].bits_per_byte < got[3].bits_per_byte
+
+
+def test_chances_in_context_sum_to_one(spark):
+    """Every word that may follow is asked for once in each context."""
+    r = np.random.default_rng(5)
+    learned = [(int(a), int(b), int(c), 1) for a, b, c in r.integers(0, 4, (60, 3))]
+    asked = [(a, b, c, 0) for a in range(5) for b in range(5) for c in range(5)]
+    tokens = spark.createDataFrame([(10 * a + b, b, c, n) for a, b, c, n in learned + asked], "two long, one long, word long, learned long")
+    alone = spark.createDataFrame([(c, 1, math.log10(0.2)) for c in range(5)], "word long, n long, score double")
+    sums = context_mixing.context_scores(tokens, alone).groupBy("two").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("all")).collect()
+    assert len(sums) == 25 and all(x["all"] == pytest.approx(1) for x in sums)
+
+
 def test_speller_prefers_words_like_those_it_learned(spark):
     words = spark.createDataFrame([(i, f"ba{'na' * (i % 5)}s{chr(97 + i % 26)}", 1) for i in range(400)], "hash long, word string, n long").distinct()
     model = context_mixing.fit_mixing_model(words)
