@@ -131,3 +131,21 @@ def test_null_numeric_feature_fails_training_with_names(spark, data_root):
     with pytest.raises(H.NullFeatureError, match="LotArea"):
         H.run_house_price_job(spark, tables.house_sales(spark, d), tables.house_listings(spark, d))
 
+
+
+def test_forest_rows_are_dealt_evenly_whatever_their_copies_and_layout(spark, data_root):
+    """One image holds a third of the rows; every partition gets its share, and the trees stay the same."""
+    images = tables.digit_images(spark, f"{data_root}/sf0.001")
+    n = images.count()
+    copies = images.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("copy")
+    rows = images.unionByName(copies).checkpoint()
+    forest = D.random_forest(ForestConfig("small", 4, 4), "label", seed=1)
+    trees = []
+    for layout in (2, 9):
+        packed = D.pack_features(rows.repartition(layout), D.PIXELS, ["label"], partition_rows=10, min_partitions=1)
+        sizes = [r["count"] for r in packed.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+        assert sum(sizes) == rows.count() and max(sizes) <= 30
+        assert packed.rdd.getNumPartitions() == math.ceil(rows.count() / 10)
+        trees.append(forest.fit(packed).toDebugString.split("\n", 1)[1])
+        packed.unpersist()
+    assert trees[0] == trees[1]
