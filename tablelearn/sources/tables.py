@@ -22,6 +22,10 @@ def house_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_listings")
 
 
+def sale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sale_exports")
+
+
 def sale_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sale_feed_lines")
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = [
-    "house_sales", "house_listings", "sale_feed_lines", "digit_images", "digit_queries",
+    "house_sales", "house_listings", "sale_exports", "sale_feed_lines", "digit_images", "digit_queries",
     "forest_configs",
 ]
 
