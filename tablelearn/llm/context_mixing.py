@@ -2,20 +2,21 @@
 
 The model spells words in bits: the bytes of a word and its closing blank, each
 byte by a Huffman code. Several predictors look up how often a bit was 1 after
-the same hashed context, the last one to six bytes of the word. A logistic mixer
-combines them; which set of weights it uses is gated by the longest context known
-and how sure it is. It learns online: it predicts each word as if it were new,
-then moves its weights. An adaptive map at last corrects the mixer by how often it
-was right. Words met in training keep most of their share of all words; what is
-taken off every count (``DISCOUNT``) goes to the speller, so
+the same hashed context, the last one to six bytes of the word, and a mixer
+combines them (:mod:`tablelearn.llm.bit_mixer`). Words met in training keep most of
+their share of all words; what is taken off every count (``DISCOUNT``) goes to the
+speller, so
 
     P(word) = (count - discount + discount * distinct words * P(spelling)) / all words
 
+In running text the words before a word move its chance. A second mixer predicts the
+class of the next word, and within a class words keep their shares:
+
+    P(word after two others) = P(word) * P(class after their classes) / P(class)
+
 Everything is learned from all training documents: word counts by a grouped sum,
-the speller's counts in tables of fixed size that tasks fill and add up. The chance
-of a word in running text mixes how often it came after the same two words, after
-the same one, and its chance on its own. It is worked out once for each distinct
-run of three words, by grouped sums over all training texts, and joined to the documents.
+context counts in tables of fixed size that tasks fill and add up. A word's own
+probability is worked out once for each distinct word and joined to the documents.
 """
 
 from __future__ import annotations
@@ -29,9 +30,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.llm.bit_mixer import Mixer
 from tablelearn.llm.counters import count_hashes
 from tablelearn.llm.storage import stored
 from tablelearn.llm.text import mix, text_chunks, word_hashes, word_spans
+from tablelearn.llm.word_order import CLASSES, END, class_chances, class_runs, class_table, count_runs
 from tablelearn.sources.tables import read_table
 
 #: Bytes of context of each predictor.
@@ -41,17 +44,13 @@ TABLE_BITS = 22
 #: What the speller gets of each word's count.
 DISCOUNT = 0.75
 
-#: Stands for the end of a text among the hashes of words.
-END = 0x5BD1E995_27D4EB2F
+#: The most frequent words, which tasks look up on the spot; the others are joined.
+COMMON_WORDS = 200_000
 
 #: Parts in which the mixer learns; their weights are averaged.
 LEARNERS = 32
 
 _CLOSE = 32
-_MAP_BINS = 32
-#: Weight sets: by the longest known context, how often it was met, and whether it was always followed by the same bit.
-_OFTEN = 8
-_GATES = (len(ORDERS) + 1) * _OFTEN * 2
 
 
 def huffman_codes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,59 +97,21 @@ def spelled_bits(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, lengt
     return owner[byte], bit, slots
 
 
-def _stretch(p: np.ndarray) -> np.ndarray:
-    return np.log(p / (1 - p))
-
-
 @dataclass
-class MixingModel:
-    """Context counts (two for each slot), mixer weights by gate, and the adaptive map."""
+class Speller:
+    """A byte code and a mixer that predicts its bits."""
 
     codes: np.ndarray
     lengths: np.ndarray
-    counts: np.ndarray
-    weights: np.ndarray
-    hits: np.ndarray
-
-    def inputs(self, bit: np.ndarray, slots: list[np.ndarray], own: int) -> tuple[np.ndarray, np.ndarray]:
-        """The predictors' votes and the gate of each bit; ``own`` occurrences are left out."""
-        votes, gate = np.empty((len(ORDERS) + 1, len(bit)), dtype=np.float32), np.zeros(len(bit), dtype=np.int64)
-        for k, slot in enumerate(slots):
-            zero, one = self.counts[2 * slot], self.counts[2 * slot + 1]
-            if own:
-                zero, one = np.maximum(zero - own * (1 - bit), 0), np.maximum(one - own * bit, 0)
-            zero, one = zero.astype(np.float32), one.astype(np.float32)
-            votes[k] = np.log((one + 0.03) / (zero + 0.03))
-            met = np.flatnonzero(zero + one > 0)
-            often = np.minimum(np.log2(zero[met] + one[met]), _OFTEN - 1).astype(np.int64)
-            gate[met] = ((k + 1) * _OFTEN + often) * 2 + (np.minimum(zero[met], one[met]) == 0)
-        votes[-1] = 0.3
-        return votes, gate
-
-    def mixed(self, votes: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(gate), dtype=np.float32)
-        for k in range(len(votes)):
-            total += self.weights[gate, k] * votes[k]
-        return 1 / (1 + np.exp(-np.clip(total, -16, 16)))
-
-    def refined(self, p: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        """Move the mixer's chance halfway to what came true where it said the same."""
-        seen = self.hits[gate, _bins(p)]
-        true = (seen[:, 1] + 8 * p) / (seen.sum(axis=1) + 8)
-        return np.clip((p + true) / 2, 1e-7, 1 - 1e-7)
+    mixer: Mixer
 
     def word_scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """log10 of each word's probability."""
         word, bit, slots = spelled_bits(data, offsets, self.codes, self.lengths)
-        votes, gate = self.inputs(bit, slots, 0)
-        p = self.refined(self.mixed(votes, gate), gate)
+        p = self.mixer.chance(slots)
         return np.bincount(word, np.log10(np.where(bit == 1, p, 1 - p)), minlength=len(offsets) - 1)
 
 
-def _bins(p: np.ndarray) -> np.ndarray:
-    return np.clip((_stretch(np.clip(p, 1e-7, 1 - 1e-7)) + 12) * (_MAP_BINS / 24), 0, _MAP_BINS - 1).astype(np.int64)
-
-
 def _word_batches(column: pa.Array, size: int = 20_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Words of an Arrow column as bytes and offsets, some at a time."""
     for first in range(0, len(column), size):
@@ -187,7 +148,7 @@ def distinct_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(work, "hash long, word string, n long").groupBy("hash", "word").agg(F.sum("n").alias("n"))
 
 
-def fit_mixing_model(words: DataFrame) -> MixingModel:
+def fit_speller(words: DataFrame) -> Speller:
     """Learn to spell new words from those of ``words`` (hash, word, n) with a count, each once."""
     context = words.sparkSession.sparkContext
     words = words.where("n > 0")
@@ -206,27 +167,16 @@ def fit_mixing_model(words: DataFrame) -> MixingModel:
                 yield (2 * slot + bit).astype(np.uint64)
 
     counts = count_hashes(words, contexts, TABLE_BITS + 1, lambda n: n.astype(np.float32))
-    start = np.full((_GATES, len(ORDERS) + 1), 0.05, dtype=np.float32)
-    longest = np.arange(_GATES) // (2 * _OFTEN)
-    start[longest > 0, longest[longest > 0] - 1] = 0.7
-    model = MixingModel(codes, lengths, counts, start, np.zeros((_GATES, _MAP_BINS, 2)))
+    model = Speller(codes, lengths, Mixer.start(counts, len(ORDERS)))
     shared = context.broadcast(model)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base = shared.value
-        own = MixingModel(base.codes, base.lengths, base.counts, base.weights.copy(), base.hits.copy())
+        own = shared.value.mixer.copy()
         total, moved = 0.0, np.full(own.weights.shape, 1e-3)
         for batch in batches:
             for _, _, data, offsets in _word_batches(batch.column("word"), 250):
-                _, bit, slots = spelled_bits(data, offsets, own.codes, own.lengths)
-                votes, gate = own.inputs(bit, slots, 1)
-                p = own.mixed(votes, gate)
-                np.add.at(own.hits, (gate, _bins(p), bit), 1)
-                error = (bit - p) / len(bit)
-                for k in range(len(votes)):
-                    slope = np.bincount(gate, error * votes[k], minlength=_GATES)
-                    moved[:, k] += slope**2
-                    own.weights[:, k] += 0.03 * slope / np.sqrt(moved[:, k])
+                _, bit, slots = spelled_bits(data, offsets, codes, lengths)
+                own.learn(bit, slots, moved)
                 total += len(bit)
         if total:
             yield pa.record_batch({"total": [total], "weights": [own.weights.astype(np.float64).tobytes()], "hits": [own.hits.tobytes()]})
@@ -238,91 +188,48 @@ def fit_mixing_model(words: DataFrame) -> MixingModel:
     shared.destroy()
     if parts:
         shares = np.array([r["total"] for r in parts])
-        learned = np.stack([np.frombuffer(r["weights"]) for r in parts]).reshape(-1, *start.shape)
-        model.weights = np.average(learned, axis=0, weights=shares).astype(np.float32)
-        model.hits = np.sum([np.frombuffer(r["hits"]) for r in parts], axis=0).reshape(model.hits.shape)
+        learned = np.stack([np.frombuffer(r["weights"]) for r in parts]).reshape(-1, *model.mixer.weights.shape)
+        model.mixer.weights = np.average(learned, axis=0, weights=shares).astype(np.float32)
+        model.mixer.hits = np.sum([np.frombuffer(r["hits"]) for r in parts], axis=0).reshape(model.mixer.hits.shape)
     return model
 
 
-def words_in_context(docs: DataFrame) -> DataFrame:
-    """(doc_id, two, one, word, learned, bytes) of every word and end mark.
-
-    ``one`` is the hash of the word before, ``two`` that of the two words before.
-    The end mark carries the size of its text.
-    """
+def _class_shares(scored: DataFrame, table: np.ndarray, more: float, stop: float) -> np.ndarray:
+    """Probability of each class without context: that of its known words, and its part of what is left for new ones."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES)
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            learned = batch.column("learned").to_numpy(zero_copy_only=False)
-            for begin, end, data, offsets in text_chunks(batch.column("text")):
-                starts, ends, first = word_spans(data, offsets)
-                owner = np.repeat(np.arange(end - begin), np.diff(first) + 1)
-                marks = first[1:] + np.arange(end - begin)
-                word = np.full(len(owner), END, dtype=np.int64).view(np.uint64)
-                inside = np.ones(len(owner), dtype=bool)
-                inside[marks] = False
-                word[inside] = word_hashes(data, starts, ends)
-                one = np.append(np.uint64(END), word[:-1])  # a text begins after an end mark
-                two = np.append(np.uint64(END), one[:-1])
-                two[one == np.uint64(END)] = END
-                size = np.zeros(len(owner), dtype=np.int64)
-                size[marks] = np.diff(offsets)
-                two = mix(two * np.uint64(0x9E3779B97F4A7C15) + one)
-                for at in range(0, len(owner), 50_000):
-                    part = slice(at, at + 50_000)
-                    row = begin + owner[part]
-                    yield pa.record_batch(
-                        {
-                            "doc_id": pa.array(ids[row].astype(np.int64)), "two": pa.array(two[part].view(np.int64)), "one": pa.array(one[part].view(np.int64)),
-                            "word": pa.array(word[part].view(np.int64)), "learned": pa.array(learned[row].astype(np.int64)), "bytes": pa.array(size[part]),
-                        }
-                    )
+            known = batch.column("n").to_numpy() > 0
+            own = table[batch.column("hash").to_numpy().view(np.uint64)[known] >> np.uint64(48)]
+            total += np.bincount(own, 10.0 ** batch.column("score").to_numpy()[known], minlength=CLASSES)
+        yield pa.record_batch({"class": pa.array(np.arange(CLASSES), pa.int32()), "share": pa.array(total)})
 
-    return docs.mapInArrow(work, "doc_id long, two long, one long, word long, learned long, bytes long")
-
-
-def context_scores(tokens: DataFrame, alone: DataFrame) -> DataFrame:
-    """(two, one, word, n, score) of each distinct word in its context; score is log10 of its probability.
-
-    ``alone`` has word, n and the score without context. A context gives what is
-    taken off its counts to the next shorter one, so that the chances of all
-    words still sum to 1. A context never met leaves them as they are.
-    """
-
-    def mixed(times: str, shorter: str) -> Column:
-        share = F.greatest(F.col(times) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col(shorter)
-        return F.when(F.col("total") > 0, share / F.col("total")).otherwise(F.col(shorter))
-
-    def totals(counts: DataFrame, context: str, times: str) -> DataFrame:
-        return counts.groupBy(context).agg(F.sum(times).alias("total"), F.count(F.when(F.col(times) > 0, 1)).alias("kinds"))
-
-    triples = stored(tokens.groupBy("two", "one", "word").agg(F.sum("learned").alias("after_two")), "triples")
-    pairs = stored(triples.groupBy("one", "word").agg(F.sum("after_two").alias("after_one")), "pairs")
-    alone = alone.withColumn("chance", F.pow(F.lit(10.0), "score")).drop("score")
-    by_one = pairs.join(totals(pairs, "one", "after_one"), "one").join(alone, "word").select(
-        "one", "word", "n", mixed("after_one", "chance").alias("chance")
-    )
-    return triples.join(totals(triples, "two", "after_two"), "two").join(by_one, ["one", "word"]).select(
-        "two", "one", "word", "n", F.log10(mixed("after_two", "chance")).alias("score")
-    )
+    shares = np.zeros(CLASSES)
+    for row in scored.mapInArrow(add, "class int, share double").groupBy("class").agg(F.sum("share").alias("share")).collect():
+        shares[row["class"]] = row["share"]
+    shares += max(0.0, 1 - shares.sum()) * np.bincount(table, minlength=CLASSES) / len(table)
+    shares *= 10.0**more
+    shares[END] = 10.0**stop
+    return shares
 
 
 def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """Score every whole text by what the documents where ``learned`` holds teach.
 
-    ``docs`` needs doc_id (unique) and text. A text is its words and an end
-    mark. Returns doc_id, n_tokens, n_known (tokens met in training), train_tokens,
-    base_score (log10 probability by word counts, one added to each), score (that
-    of the mixing model) and bits_per_byte. An empty or null text is only an end
-    mark. With nothing to learn from, all contexts are unknown.
+    ``docs`` needs doc_id (unique) and text; other columns are not looked at. A text
+    is its words and an end mark. Returns doc_id, n_tokens, n_known (tokens met in
+    training), train_tokens, base_score (log10 probability by word counts, one added
+    to each), score (that of the mixing model) and bits_per_byte. An empty or null
+    text is only an end mark, a very long one is scored whole. With nothing to learn
+    from, all contexts are unknown; an empty table gives an empty one.
     """
     spark = docs.sparkSession
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learned, F.lit(False)).alias("learned")
     )
     words = stored(distinct_words(docs), "words")
-    model = spark.sparkContext.broadcast(fit_mixing_model(words))
+    model = spark.sparkContext.broadcast(fit_speller(words))
 
     ends = docs.where("learned").count()
     total, known = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.when(F.col("n") > 0, 1))).first()
@@ -342,18 +249,73 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     total, known = total + ends, known + (ends > 0)
     more = float(np.log10((total - ends + 1) / (total + 2)))  # another word follows
     stop = float(np.log10((ends + 1) / (total + 2)))
-    end = spark.createDataFrame([(END, ends, stop)], "hash long, n long, score double")
-    alone = scored.withColumn("score", F.col("score") + more).union(end).withColumnRenamed("hash", "word")
-    tokens = words_in_context(docs)
-    sums = tokens.drop("one").join(context_scores(tokens, alone).drop("one"), ["two", "word"]).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_tokens"), F.sum("bytes").alias("bytes"), F.count(F.when(F.col("n") > 0, 1)).alias("n_known"),
-        F.sum(F.log10(F.col("n") + 1.0)).alias("base"), F.sum("score").alias("score"),
-    )
+    common = scored.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toArrow()
+    classes = class_table(common["hash"].to_numpy()[common["n"].to_numpy() > 0].view(np.uint64))
+    common = common.sort_by("hash")
+    # How much the two words before change the chance of a class, for every run of three.
+    runs = count_runs(docs.where("learned"), classes)
+    order = class_chances(runs)
+    # A class without known words still turns up; taking the larger chance keeps the sum over all words below 1.
+    met = runs.sum(axis=2).reshape(-1) + 1e-6
+    order -= np.log10(np.maximum(_class_shares(scored, classes, more, stop), met / met.sum() @ 10.0**order))
+    lookup = spark.sparkContext.broadcast([*[common[c].to_numpy() for c in ("hash", "n", "score")], order.astype(np.float32).reshape(-1)])
+    del common, order, runs, met
     scale = float(np.log10(total + known + 1))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, times, scores, order = lookup.value
+        logs = np.log10(times + 1.0)
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            for begin, end, data, offsets in text_chunks(batch.column("text")):
+                rows = end - begin
+                starts, ends_, first = word_spans(data, offsets)
+                hashes = word_hashes(data, starts, ends_)
+                text, runs = class_runs(hashes, first, classes)
+                moved = np.bincount(text, order[runs], minlength=rows)
+                hashes = hashes.view(np.int64)
+                found, back = np.unique(hashes, return_inverse=True)
+                at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+                hit = keys[at] == found if len(keys) else np.zeros(len(found), dtype=bool)
+                owner = np.repeat(np.arange(rows), np.diff(first))
+                if len(keys):
+                    value = [np.where(hit, x[at], 0)[back] for x in (times > 0, logs, scores)]
+                else:
+                    value = [np.zeros(len(hashes))] * 3
+                yield pa.record_batch(
+                    {
+                        "doc_id": pa.array(ids[begin:end]), "hash": pa.array(mix(ids[begin:end].view(np.uint64)).view(np.int64)),
+                        "rare": pa.array(np.zeros(rows, dtype=bool)), "tokens": pa.array(np.diff(first).astype(np.int64)),
+                        "bytes": pa.array(np.diff(offsets)), "known": pa.array(np.bincount(owner, value[0], minlength=rows).astype(np.int64)),
+                        "base": pa.array(np.bincount(owner, value[1], minlength=rows)), "score": pa.array(np.bincount(owner, value[2], minlength=rows) + moved),
+                    }
+                )
+                rest = np.flatnonzero(~hit[back])
+                if len(rest):
+                    zeros = np.zeros(len(rest))
+                    whole = pa.array(zeros.astype(np.int64))
+                    yield pa.record_batch(
+                        {
+                            "doc_id": pa.array(ids[begin + owner[rest]]), "hash": pa.array(hashes[rest]), "rare": pa.array(np.ones(len(rest), dtype=bool)),
+                            "tokens": whole, "bytes": whole, "known": whole, "base": pa.array(zeros), "score": pa.array(zeros),
+                        }
+                    )
+
+    parts = docs.mapInArrow(add, "doc_id long, hash long, rare boolean, tokens long, bytes long, known long, base double, score double")
+    rare = scored.select(F.col("hash").alias("of"), "n", F.col("score").alias("own"))
+    joined = parts.join(rare, F.col("rare") & (F.col("hash") == F.col("of")), "left")
+    sums = joined.groupBy("doc_id").agg(
+        F.sum("tokens").alias("words"), F.sum("bytes").alias("bytes"),
+        F.sum(F.col("known") + F.when(F.col("n") > 0, 1).otherwise(0)).alias("known"),
+        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1.0), F.lit(0.0))).alias("base"),
+        F.sum(F.col("score") + F.coalesce("own", F.lit(0.0))).alias("score"),
+    )
+    score_ = F.col("score") + F.col("words") * more + F.lit(stop)
     return sums.select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * scale).alias("base_score"),
-        "score", (-F.col("score") / float(np.log10(2)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"),
+        "doc_id", (F.col("words") + 1).alias("n_tokens"), (F.col("known") + F.lit(int(ends > 0))).cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.lit(float(np.log10(ends + 1.0))) - (F.col("words") + 1) * scale).alias("base_score"),
+        score_.alias("score"), (-score_ / float(np.log10(2)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

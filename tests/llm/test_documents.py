@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablelearn.llm import byte_pairs, context_mixing, license_scan, mixing, near_duplicates, quality_classifier, quality_rules
+from tablelearn.llm import byte_pairs, context_mixing, license_scan, mixing, near_duplicates, quality_classifier, quality_rules, word_order
 from tests.llm.texts import documents, none
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -180,20 +180,30 @@ def test_likelihood_depends_on_the_order_of_words(spark):
     assert got[1].score > got[3].score + 5 and got[1].bits_per_byte < got[3].bits_per_byte
 
 
-def test_chances_in_context_sum_to_one(spark):
-    """Every word that may follow is asked for once in each context."""
+def test_chances_in_context_sum_to_one():
+    """Every class that may follow is asked for in every context, met in training or not."""
+    runs = np.zeros((word_order.CLASSES,) * 3, dtype=np.float32)
     r = np.random.default_rng(5)
-    learned = [(int(a), int(b), int(c), 1) for a, b, c in r.integers(0, 4, (60, 3))]
-    asked = [(a, b, c, 0) for a in range(5) for b in range(5) for c in range(5)]
-    tokens = spark.createDataFrame([(10 * a + b, b, c, n) for a, b, c, n in learned + asked], "two long, one long, word long, learned long")
-    alone = spark.createDataFrame([(c, 1, math.log10(0.2)) for c in range(5)], "word long, n long, score double")
-    sums = context_mixing.context_scores(tokens, alone).groupBy("two").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("all")).collect()
-    assert len(sums) == 25 and all(x["all"] == pytest.approx(1) for x in sums)
+    np.add.at(runs, tuple(r.integers(0, 9, (3, 4000))), 1)
+    runs[3, 4, 5] += 500
+    chances = 10.0 ** word_order.class_chances(runs).astype(np.float64)
+    assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+    likely = chances[3 * word_order.CLASSES + 4]
+    assert likely.argmax() == 5 and likely[5] > 0.8
+
+
+def test_runs_begin_anew_with_each_text():
+    table = word_order.class_table(np.array([7 << 48, 9 << 48], dtype=np.uint64))
+    hashes = np.array([7 << 48, 9 << 48, 9 << 48], dtype=np.uint64)
+    owner, runs = word_order.class_runs(hashes, np.array([0, 2, 2, 3]), table)
+    split = [(int(x) >> 14, int(x) >> 7 & 127, int(x) & 127) for x in runs]
+    assert owner.tolist() == [0, 0, 0, 1, 2, 2]
+    assert split == [(0, 0, 1), (0, 1, 2), (1, 2, 0), (0, 0, 0), (0, 0, 2), (0, 2, 0)]
 
 
 def test_speller_prefers_words_like_those_it_learned(spark):
     words = spark.createDataFrame([(i, f"ba{'na' * (i % 5)}s{chr(97 + i % 26)}", 1) for i in range(400)], "hash long, word string, n long").distinct()
-    model = context_mixing.fit_mixing_model(words)
+    model = context_mixing.fit_speller(words)
     like, unlike = model.word_scores(np.frombuffer(b"bananaszqxwvk", dtype=np.uint8), np.array([0, 8, 13]))
     assert like > unlike and like < 0
 
