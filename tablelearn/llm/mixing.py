@@ -163,13 +163,14 @@ def mix_documents(
 
     Rows have the columns of ``docs`` and are range-sorted by position. Files
     do not keep that order when they are read again; ``with_order`` adds the
-    columns ``ORDER``, by which (then by doc_id) it can be restored.
+    columns ``ORDER``, by which (then by doc_id) it can be restored; they replace
+    columns of ``docs`` with the same names.
     """
     plan = plan_mix(docs, curriculum, max_repeats, whole_documents=True)
     reads = plan.select(F.col("doc_id").alias("__read"), F.explode("takes").alias("__take"))
     order = [F.col("__take")[field].alias(name) for field, name in zip(("position", "copy"), ORDER)] if with_order else []
     return docs.join(reads, F.col("doc_id") == F.col("__read")).orderBy("__take.position", "__take.copy", "__read").select(
-        *[docs[c] for c in docs.columns], *order
+        *[docs[c] for c in docs.columns if not order or c.lower() not in ORDER], *order
     )
 
 

@@ -1,13 +1,15 @@
 """Quality rules whose cutoffs are chosen under a guaranteed false rejection rate.
 
 Each rule measures one defect of a text; a document is rejected where a measure
-reaches the cutoff of its stratum. Cutoffs come from labelled documents: one is
-admissible when the exact binomial (Clopper-Pearson) test shows that it rejects
-less than ``max_false_rejection`` of the good documents of the stratum, at an
-error level divided by the number of tests (Bonferroni). Of the admissible
-cutoffs the one that removes most bad documents is taken, where a lost good
-document weighs as much as ``CLEAN_WEIGHT`` bad ones; a rule that gains nothing
-is left out. Everything is DataFrame and SQL functions.
+reaches the cutoff of its stratum. Cutoffs come from labelled documents, in two
+halves. On one half, each rule takes the cutoff that removes most bad documents,
+where a lost good document weighs as much as ``CLEAN_WEIGHT`` bad ones; a rule that
+gains nothing is left out. On the other half, the rules come into force one after
+the other, the most useful first, as long as the exact binomial (Clopper-Pearson)
+test shows that all rules in force together reject less than ``max_false_rejection``
+of the good documents of the stratum. The error level is divided by the number of
+strata (Bonferroni); within one, testing in a fixed order up to the first failure
+needs no further correction. Everything is DataFrame and SQL functions.
 """
 
 from __future__ import annotations
@@ -133,51 +135,66 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k >= n * rate, 1.0).otherwise(F.least(F.lit(1.0), largest * total))
 
 
-def choose_cutoffs(
-    measures: DataFrame, labels: DataFrame, stratum: str,
-    max_false_rejection: float = MAX_FALSE_REJECTION, error_level: float = ERROR_LEVEL,
-) -> DataFrame:
-    """(stratum, rule, cutoff) of the rules that are in force.
+_BASE_FAILED = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+
 
-    Labels with a null, or with a quality other than 0 and 1, count for nothing.
-    A stratum with too few labelled documents to show the limit gets no rule.
+def _with_broken_rule(measures: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``broken``: the smallest place of a rule that the document breaks, null if it breaks none.
+
+    ``rules`` has stratum, rule, cutoff and place: a row for each stratum and rule at most.
     """
-    labels = labels.selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) quality").where("quality in (0, 1)")
+    limits = rules.groupBy(F.col("stratum").alias("of")).agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", F.struct("cutoff", "place")))).alias("limits"))
+    places = [f"if({measure} >= try_element_at(limits, '{name}').cutoff, try_element_at(limits, '{name}').place, null)" for name, (measure, _) in RULES.items()]
+    return measures.join(limits, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn("broken", F.expr(f"array_min(array({', '.join(places)}))"))
+
+
+def _best_cutoffs(seen: DataFrame) -> DataFrame:
+    """(stratum, rule, cutoff, place) of the rules that gain something, the most useful first."""
     reached = [
         f"struct('{name}' as rule, size(filter(array({', '.join(f'{float(c)}D' for c in cuts)}), c -> {measure} >= c)) as reached)"
         for name, (measure, cuts) in RULES.items()
     ]
-    seen = (
-        measures.join(labels, "doc_id")
-        .selectExpr(f"{stratum} as stratum", "quality", f"inline(array({', '.join(reached)}))")
-        .groupBy("stratum", "rule", "reached")
+    counts = (
+        seen.selectExpr("stratum", "quality", f"inline(array({', '.join(reached)}))").groupBy("stratum", "rule", "reached")
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     )
-    # One row for each stratum, rule and number of cutoffs reached.
+    # From here on there is a row for each stratum, rule and cutoff at most.
     cutoffs = F.create_map(*[x for name, (_, cuts) in RULES.items() for x in (F.lit(name), F.array(*[F.lit(float(c)) for c in cuts]))])
-    grid = seen.select("stratum").distinct().select("stratum", F.explode(cutoffs).alias("rule", "cuts")).select(
-        "stratum", "rule", F.posexplode("cuts").alias("at", "cutoff")
-    )
-    per_rule = seen.groupBy("stratum", "rule").agg(
-        F.sum("good").alias("n"), F.collect_list(F.struct("reached", "good", "bad")).alias("bins")
-    )
-    tests = grid.join(per_rule, (grid["stratum"].eqNullSafe(per_rule["stratum"])) & (grid["rule"] == per_rule["rule"])).select(
-        grid["stratum"], grid["rule"], "cutoff", "n",
-        F.expr("aggregate(bins, 0L, (a, b) -> a + if(b.reached > at, b.good, 0L))").alias("lost"),
-        F.expr("aggregate(bins, 0L, (a, b) -> a + if(b.reached > at, b.bad, 0L))").alias("caught"),
-    )
-    level = F.lit(error_level) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
-    gain = F.col("caught") - CLEAN_WEIGHT * F.col("lost")
-    best = Window.partitionBy("stratum", "rule").orderBy(F.desc("gain"), F.desc("cutoff"))
-    return (
-        tests.withColumn("level", level)
-        .where(binomial_tail(F.col("lost"), F.col("n"), max_false_rejection) <= F.col("level"))
-        .withColumn("gain", gain)
+    gains = (
+        counts.groupBy("stratum", "rule").agg(F.collect_list(F.struct("reached", "good", "bad")).alias("bins"))
+        .select("stratum", "rule", "bins", F.posexplode(F.element_at(cutoffs, F.col("rule"))).alias("at", "cutoff"))
+        .withColumn("gain", F.expr(f"aggregate(bins, 0L, (a, b) -> a + if(b.reached > at, b.bad - {CLEAN_WEIGHT} * b.good, 0L))"))
         .where("gain > 0")
-        .withColumn("place", F.row_number().over(best))
-        .where("place = 1")
-        .select("stratum", "rule", "cutoff")
     )
+    best = Window.partitionBy("stratum", "rule").orderBy(F.desc("gain"), F.desc("cutoff"))
+    useful = Window.partitionBy("stratum").orderBy(F.desc("gain"), "rule")
+    return gains.withColumn("n", F.row_number().over(best)).where("n = 1").select("stratum", "rule", "cutoff", F.row_number().over(useful).alias("place"))
+
+
+def choose_cutoffs(
+    measures: DataFrame, labels: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, error_level: float = ERROR_LEVEL,
+) -> DataFrame:
+    """(stratum, rule, cutoff, place) of the rules that are in force.
+
+    ``measures`` has the counts of :func:`text_measures` and a column stratum. Labels
+    with a null, or with a quality other than 0 and 1, count for nothing, and neither
+    do documents that the base rule rejects. A stratum with too few labelled documents
+    to show the limit gets no rule.
+    """
+    labels = labels.selectExpr("cast(doc_id as bigint) doc_id", "cast(quality as int) quality").where("quality in (0, 1)")
+    seen = measures.where(f"not ({_BASE_FAILED})").join(labels, "doc_id").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
+    rules = stored(_best_cutoffs(seen.where("half = 0")), "rules")
+    strata = max(1, rules.select("stratum").distinct().count())
+
+    # Good documents of the other half by the first rule that rejects them.
+    first = _with_broken_rule(seen.where("half = 1 and quality = 1"), rules).groupBy("stratum", "broken").count()
+    good = first.groupBy(F.col("stratum").alias("of")).agg(
+        F.sum("count").alias("n"), F.collect_list(F.struct("broken", "count")).alias("bins"))
+    tested = rules.join(good, F.col("stratum").eqNullSafe(F.col("of"))).withColumn(
+        "lost", F.expr("aggregate(bins, 0L, (a, b) -> a + if(coalesce(b.broken <= place, false), b.count, 0L))"))
+    # The documents lost can only grow with the place, so those that pass are the first ones.
+    return tested.where(binomial_tail(F.col("lost"), F.col("n"), max_false_rejection) <= error_level / strata).select("stratum", "rule", "cutoff", "place")
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", examples: DataFrame | None = None) -> DataFrame:
@@ -195,16 +212,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", e
         return stored(text_measures(texts.withColumn("stratum", F.col(stratum).cast("string")), "stratum"), "measures")
 
     measures = measured(docs)
-    rules = choose_cutoffs(measures if examples is None else measured(examples), labels, "stratum")
-    # Strata times rules: one map for each stratum.
-    limits = rules.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    limits = limits.withColumnRenamed("stratum", "of")
-    broken = " or ".join(f"coalesce({measure} >= try_element_at(limits, '{name}'), false)" for name, (measure, _) in RULES.items())
-    judged = measures.join(limits, F.col("stratum").eqNullSafe(F.col("of")), "left")
-    failed = f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return judged.selectExpr(
+    if examples is not None:
+        examples = measured(examples.join(labels.select(F.col("doc_id").alias("labelled")), F.col("doc_id") == F.col("labelled"), "left_semi"))
+    rules = choose_cutoffs(measures if examples is None else examples, labels)
+    return _with_broken_rule(measures, rules).selectExpr(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        f"({failed}) base_failed", f"not ({failed}) and not ({broken}) kept",
+        f"({_BASE_FAILED}) base_failed", f"not ({_BASE_FAILED}) and broken is null kept",
     )
 
 

@@ -159,6 +159,32 @@ def test_license_wordings_and_full_texts_are_found(spark):
     assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-3-Clause"} <= set(full)
 
 
+def _made_up_measures(spark, n, lost_percent, strata="'x'"):
+    """Counts of ``n`` labelled documents: six rules each lose other good ones, and each catches other bad ones."""
+    names = ["n_symbols", "n_repeat_words", "n_dup_lines", "n_capitals", "n_exclamations", "n_separators"]
+    reached = [f"cast(if(id % 2 = 0 and id % 6 = {2 * (k % 3)} and id % 4 = {2 * (k // 3)} or id % 2 = 1 and id div 2 % 1000 between {k * 10 * lost_percent} and {(k + 1) * 10 * lost_percent - 1}, 45, 0) as bigint) {name}"
+               for k, name in enumerate(names)]
+    rows = spark.range(n).selectExpr("id as doc_id", f"{strata} as stratum", "100L as n_words", "100L as word_chars", "100L as n_lines", "cast(id % 2 as int) quality", *reached)
+    return rows.drop("quality"), rows.select("doc_id", "quality")
+
+
+def test_all_rules_together_keep_the_limit(spark, monkeypatch):
+    """Each rule alone loses 1% of the good documents, all six would lose 6%."""
+    monkeypatch.setattr(quality_rules, "CLEAN_WEIGHT", 1)
+    measures, labels = _made_up_measures(spark, 40_000, 1)
+    rules = quality_rules.choose_cutoffs(measures, labels)
+    judged = quality_rules._with_broken_rule(measures, rules).join(labels, "doc_id")
+    lost, caught = (judged.where(f"quality = {q}").agg(F.avg(F.col("broken").isNotNull().cast("int"))).first()[0] for q in (1, 0))
+    assert 1 <= rules.count() <= 2 and 0 < lost <= 0.03 and caught > 0.1
+
+
+def test_small_strata_get_no_rule(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "CLEAN_WEIGHT", 1)
+    measures, labels = _made_up_measures(spark, 20_000, 0, "if(id < 200, null, if(id < 10000, 'a', 'b'))")
+    found = quality_rules.choose_cutoffs(measures, labels).collect()
+    assert {r.stratum for r in found} == {"a", "b"} and {r.stratum: r.place for r in found if r.place == 6} == {"a": 6, "b": 6}
+
+
 def test_likelihood_counts_and_order(docs, texts):
     learned = {d for d in texts if d % 2 == 0}
     got = {r.doc_id: r for r in context_mixing.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
