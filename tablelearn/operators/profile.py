@@ -119,13 +119,16 @@ def unseen_levels(reference: DataFrame, other: DataFrame, columns: list[str]) ->
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by two or more rows: rows, distinct_rows (all columns, nulls
-    equal) and kind (exact when every copy is identical, else conflict).
+    equal, and so are 0.0 and -0.0) and kind (exact when every copy is identical,
+    else conflict).
 
     One scan: rows are counted by key and a SHA-256 of their whole content, which
     is combined in each task before the shuffle, then by key. So a key that holds
     a third of all rows is spread by its versions, and only digests move.
     """
-    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    values = [F.when(F.col(f.name) == 0, F.lit(0.0).cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+              if isinstance(f.dataType, (T.FloatType, T.DoubleType)) else F.col(f.name) for f in df.schema.fields]
+    content = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
     versions = df.where(F.col(key).isNotNull()).groupBy(key, content.alias("__tl_row")).agg(F.count(F.lit(1)).alias("n"))
     per_key = versions.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("rows"),

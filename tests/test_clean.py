@@ -139,3 +139,9 @@ def test_a_table_without_rows_still_has_its_columns(spark):
     empty = spark.createDataFrame([], "a string, b int")
     assert [tuple(r) for r in column_profile(empty).collect()] == [("a", "string", 0, 0, 0, 0), ("b", "int", 0, 0, None, 0)]
     assert [r.is_constant for r in constant_columns(empty).collect()] == [False, False]
+
+
+def test_copies_that_differ_in_the_sign_of_zero_are_exact(spark):
+    from tablelearn.operators.profile import duplicate_keys
+    df = spark.createDataFrame([(1, 0.0, None), (1, -0.0, None), (2, 1.0, 3.0), (2, -1.0, 3.0)], "Id long, a double, b float")
+    assert sorted(tuple(r) for r in duplicate_keys(df, "Id").collect()) == [(1, 2, 1, "exact"), (2, 2, 2, "conflict")]
