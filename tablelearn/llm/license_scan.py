@@ -4,8 +4,8 @@ Words are compared in small letters and without punctuation at their edges;
 words of nothing but punctuation, such as comment signs, are skipped. Every run
 of a few words (a shingle) that some template holds is looked up exactly. Where
 enough of a template's shingles stand close together, the share of them that the
-document holds there decides. Identifiers after ``SPDX-License-Identifier`` and
-Creative Commons codes and addresses are read directly. Of findings that overlap
+document holds there decides. Known identifiers after ``SPDX-License-Identifier``
+and Creative Commons codes and addresses are read directly. Of findings that overlap
 the one that matches most words counts, so a notice quoted in a longer license,
 or the same header with another version, is not reported.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -78,6 +79,14 @@ NOTICES = [
     *[(f"CC-{code}-{v}", f"Creative Commons {name} {v}") for code, name in _CREATIVE_COMMONS.items() for v in ("3.0", "4.0")],
 ]
 
+#: Further identifiers that may follow ``SPDX-License-Identifier``, in their standard spelling.
+OTHER_IDENTIFIERS = [
+    "0BSD", "AFL-2.1", "AFL-3.0", "Artistic-2.0", "BSD-1-Clause", "BSD-4-Clause", "BlueOak-1.0.0", "CDDL-1.0", "CDDL-1.1", "CPL-1.0",
+    "ECL-2.0", "EPL-1.0", "EPL-2.0", "EUPL-1.1", "EUPL-1.2", "GFDL-1.1", "HPND", "IJG", "LPPL-1.3c", "MIT-0", "MPL-1.0", "MS-PL",
+    "MS-RL", "MulanPSL-2.0", "NCSA", "ODbL-1.0", "OFL-1.1", "OSL-3.0", "OpenSSL", "PHP-3.01", "PSF-2.0", "PostgreSQL", "Python-2.0",
+    "Ruby", "SSPL-1.0", "Sleepycat", "UPL-1.0", "Unicode-3.0", "Vim", "W3C", "WTFPL", "X11", "ZPL-2.1", "curl", "libpng-2.0",
+]
+
 _IDENTIFIER = rb"\(*[a-z0-9](?:[a-z0-9.+-]*[a-z0-9+])?(?:\s+with\s+[a-z0-9.-]*[a-z0-9])?\)*"
 _MARK = re.compile(
     rb"spdx-license-identifier:[ \t]*(?P<spdx>" + _IDENTIFIER + rb"(?:[ \t]+(?:and|or)[ \t]+" + _IDENTIFIER + rb")*)"
@@ -123,6 +132,14 @@ def license_texts() -> list[tuple[str, str]]:
     return [(path.stem, path.read_text(encoding="utf-8")) for path in sorted((Path(__file__).parent / "licenses").glob("*.txt"))]
 
 
+@cache
+def known_identifiers() -> dict[str, str]:
+    """Standard spelling of each license identifier by its small letters."""
+    names = [name for name, _ in NOTICES + license_texts()] + OTHER_IDENTIFIERS
+    names += [f"CC-{code}-{version}" for code in _CREATIVE_COMMONS for version in ("1.0", "2.0", "2.5", "3.0", "4.0")]
+    return {name.lower(): name for name in names}
+
+
 def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and place in the text of each word, without punctuation at its edges."""
     starts, ends, first = word_spans(data, offsets)
@@ -177,7 +194,9 @@ def _marks(data: np.ndarray, offsets: np.ndarray) -> Iterator[Finding]:
         if mark["spdx"]:
             # A license with an exception counts as the license.
             names = re.split(r"\s+(?:and|or)\s+", re.sub(r"\s+with\s+[^\s()]+|[()]", "", mark["spdx"].decode(), flags=re.I), flags=re.I)
-            names = [re.sub(r"(-only|-or-later|\+)$", "", name, flags=re.I) for name in names]
+            names = [re.sub(r"(-only|-or-later|\+)$", "", name, flags=re.I).lower() for name in names]
+            # What follows may also be prose.
+            names = [known_identifiers()[name] for name in names if name in known_identifiers()]
         else:
             names = [f"CC-{(mark['path'] or mark['code']).decode().upper()}-{(mark['release'] or mark['version']).decode()}"]
         for name in dict.fromkeys(names):

@@ -149,6 +149,7 @@ def test_license_wordings_and_full_texts_are_found(spark):
         ("Licensed under the Apache License, Version 2.0", {"Apache-2.0"}),
         ("use of this source code is governed by a BSD-style license (see below)", {"BSD"}),
         ("// SPDX-License-Identifier: (LGPL-2.1-or-later OR MIT)\nint x;", {"LGPL-2.1", "MIT"}),
+        ("SPDX-License-Identifier: mit and the rest is prose", {"MIT"}), ("the SPDX-License-Identifier: line names a license", set()),
         ("texts are CC BY-SA 4.0.", {"CC-BY-SA-4.0"}), ("see https://creativecommons.org/licenses/by/4.0/", {"CC-BY-4.0"}),
         ("released under the same terms, in the license room", set()),
         *[("\n".join(f" * {line}" for line in text.split("\n")), {name}) for name, text in full.items()],
