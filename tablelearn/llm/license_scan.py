@@ -1,10 +1,12 @@
 """Find license notices and license texts inside documents.
 
 Words are compared in small letters and without punctuation at their edges;
-words of nothing but punctuation, such as comment signs, are skipped. Every run
-of a few words (a shingle) that some template holds is looked up exactly. Where
-enough of a template's shingles stand close together, the share of them that the
-document holds there decides. Known identifiers after ``SPDX-License-Identifier``
+words of nothing but punctuation, such as comment signs, are skipped. Templates
+and documents are cut into overlapping windows of a few neighbouring shingles (runs
+of words), one window beginning at every shingle. MinHash bands of the windows tell
+which templates may stand where. Around such a place the template's shingles are
+compared exactly, and the share of them that the document holds there decides.
+Known identifiers after ``SPDX-License-Identifier``
 and Creative Commons codes and addresses are read directly. Of findings that overlap
 the one that matches most words counts, so a notice quoted in a longer license,
 or the same header with another version, is not reported.
@@ -32,6 +34,13 @@ SHORT_SHINGLE_WORDS = 3
 SHORT_NOTICE = 20
 CONTAINMENT = 0.8
 
+#: Windows with equal values in one band collide: always if their shingles are the
+#: same, and with probability 1 - (1 - s ** BAND_ROWS) ** BANDS if a share s is.
+BANDS, BAND_ROWS = 3, 2
+#: Shingles in a window, at most.
+MOST_WINDOW_SHINGLES = 8
+_SALTS = np.random.default_rng(77).integers(1, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by"
     " the Free Software Foundation, either version {} of the License, or (at your option) any later version."
@@ -102,17 +111,17 @@ _EDGE[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 @dataclass(frozen=True)
 class Template:
-    """A notice's name, its distinct shingles, their size in words, and how many there are with repeats."""
+    """A notice's name, its shingles in order, the distinct ones, and their size in words."""
 
     name: str
+    run: np.ndarray
     shingles: np.ndarray
     size: int
-    length: int
 
     @property
     def reach(self) -> int:
         """Words within which an occurrence is looked for; some may be put in between."""
-        return self.length + max(2, self.length // 2)
+        return len(self.run) + max(2, len(self.run) // 2)
 
 
 @dataclass(frozen=True)
@@ -162,7 +171,75 @@ def template(name: str, text: str) -> Template:
     shingles = shingle_hashes(words, size)
     if not len(shingles):
         raise ValueError(f"the notice {name} has fewer than {size} words")
-    return Template(name, np.unique(shingles), size, len(shingles))
+    return Template(name, shingles, np.unique(shingles), size)
+
+
+def window_shingles(length: int, size: int, containment: float) -> int:
+    """Shingles in the windows of a template with ``length`` shingles: 1, 2, 4 or 8.
+
+    A copy that keeps enough shingles to count has an unchanged window of this
+    width. A change between kept shingles breaks at least ``size`` - 1 of them, so
+    the shingles that may be lost allow few changes, and the longest run between
+    changes is at least the kept shingles shared out evenly.
+    """
+    kept = max(1, int(np.ceil(containment * length - 1e-9)))
+    run = -(-kept // ((length - kept) // (size - 1) + 1))
+    return min(MOST_WINDOW_SHINGLES, 1 << (run.bit_length() - 1))
+
+
+def window_bands(shingles: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(width, values) for each band and width; value i is that of the window beginning at shingle i."""
+    for salts in _SALTS:
+        lowest = [shingles * salt for salt in salts]
+        width = 1
+        while width <= max(widths) and len(lowest[0]):
+            if width in widths:
+                value = lowest[0]
+                for other in lowest[1:]:
+                    value = value * np.uint64(0x9E3779B97F4A7C15) + other
+                yield width, value
+            lowest = [np.minimum(x[:-width], x[width:]) for x in lowest]
+            width *= 2
+
+
+class TemplateIndex:
+    """The templates of one shingle size by the band values of their windows."""
+
+    def __init__(self, templates: list[Template], containment: float) -> None:
+        self.templates, self.size = templates, templates[0].size
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for i, t in enumerate(templates):
+            for width, values in window_bands(t.run, {window_shingles(len(t.run), t.size, containment)}):
+                values = np.unique(values)
+                found.setdefault(width, []).append((values, np.full(len(values), i)))
+        self.tables = {}
+        for width, parts in found.items():
+            values, owners = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(values, kind="stable")
+            likely = np.zeros(1 << 20, dtype=bool)
+            likely[values >> np.uint64(44)] = True
+            self.tables[width] = values[order], owners[order], likely
+
+    def places(self, shingles: np.ndarray) -> dict[int, np.ndarray]:
+        """Rising positions of the windows that collide with each template, by the template's number."""
+        at, owner = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for width, bands in window_bands(shingles, set(self.tables)):
+            values, owners, likely = self.tables[width]
+            some = np.flatnonzero(likely[bands >> np.uint64(44)])
+            begin, end = (np.searchsorted(values, bands[some], side) for side in ("left", "right"))
+            many = end - begin
+            each = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            at.append(np.repeat(some, many))
+            owner.append(owners[np.repeat(begin, many) + each])
+        at, owner = np.concatenate(at), np.concatenate(owner)
+        return {int(i): np.unique(at[owner == i]) for i in np.unique(owner)}
+
+
+def _around(at: np.ndarray, reach: int, end: int) -> np.ndarray:
+    """All positions from 0 to ``end`` that are at most ``reach`` from one of ``at``, which rises."""
+    new = np.flatnonzero(np.diff(at, prepend=-3 * reach - 1) > 2 * reach)
+    first, last = at[new] - reach, at[np.append(new[1:], len(at)) - 1] + reach
+    return np.concatenate([np.arange(max(a, 0), min(b + 1, end)) for a, b in zip(first.tolist(), last.tolist())])
 
 
 def _occurrences(at: np.ndarray, shingles: np.ndarray, t: Template, containment: float) -> Iterator[tuple[int, int, int]]:
@@ -229,32 +306,29 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
     Returns a row for each document and license found: doc_id, license, places
     (how often), word_at (the word where the first begins, from 0) and
-    containment (of the best). Documents without a notice, and null and empty
-    texts, give no row. ``docs`` needs doc_id and text. ``notices`` are by
-    default ``NOTICES`` and the full texts.
+    containment (of the best). Documents without a notice, null and empty texts,
+    and empty tables give no row; repeated documents give their rows each. Texts
+    are read whole, the longest in one piece. ``docs`` needs doc_id and text,
+    other columns are left out. ``notices`` are by default ``NOTICES`` and the
+    full texts.
     """
     templates = [template(*notice) for notice in (NOTICES + license_texts() if notices is None else notices)]
-    known = {size: np.unique(np.concatenate([t.shingles for t in templates if t.size == size])) for size in {t.size for t in templates}}
+    indexes = [TemplateIndex([t for t in templates if t.size == size], containment) for size in sorted({t.size for t in templates})]
     gap = max((t.reach for t in templates), default=0)
 
     def found(data: np.ndarray, offsets: np.ndarray) -> Iterator[Finding]:
         yield from _marks(data, offsets)
         words, owner, place = plain_words(data, offsets)
-        for size, wanted in known.items():
-            shingles = shingle_hashes(words, size)
-            likely = np.zeros(1 << 16, dtype=bool)
-            likely[wanted >> np.uint64(48)] = True
-            at = np.flatnonzero(likely[shingles >> np.uint64(48)])
-            at = at[(owner[at] == owner[at + size - 1]) & np.isin(shingles[at], wanted)]
-            if not len(at):
-                continue
-            hits, apart = shingles[at], at + owner[at] * gap  # no occurrence spans two texts
-            for t in templates:
-                if t.size == size:
-                    own = np.flatnonzero(np.isin(hits, t.shingles))
-                    for i, j, n in _occurrences(apart[own], hits[own], t, containment):
-                        first, last = at[own[i]], at[own[j]] + size - 1
-                        yield Finding(int(owner[first]), int(place[first]), int(place[last]), n + size - 1, n / len(t.shingles), t.name)
+        for index in indexes:
+            size, shingles = index.size, shingle_hashes(words, index.size)
+            for i, windows in index.places(shingles).items():
+                t = index.templates[i]
+                at = _around(windows, t.reach, len(shingles))
+                at = at[(owner[at] == owner[at + size - 1]) & np.isin(shingles[at], t.shingles)]
+                apart = at + owner[at] * gap  # no occurrence spans two texts
+                for i, j, n in _occurrences(apart, shingles[at], t, containment):
+                    first, last = at[i], at[j] + size - 1
+                    yield Finding(int(owner[first]), int(place[first]), int(place[last]), n + size - 1, n / len(t.shingles), t.name)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablelearn.llm import byte_pairs, context_mixing, license_scan, mixing, near_duplicates, quality_classifier, quality_rules, word_order
-from tests.llm.texts import documents, none
+from tests.llm.texts import documents, none, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SMALL = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -160,6 +161,30 @@ def test_license_wordings_and_full_texts_are_found(spark):
     assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "BSD-3-Clause"} <= set(full)
 
 
+def test_license_scan_equals_a_plain_search(spark):
+    """Made-up notices, copied with words changed, put in and cut off, at any rate around the limit."""
+    r = random.Random(8)
+    notices = [(f"N{i}", words(r, n)) for i, n in enumerate([3, 4, 6, 9, 13, 18, 22, 40, 90, 300])]
+    rows, expected = [], set()
+    for doc_id in range(600):
+        name, notice = notices[doc_id % len(notices)]
+        w = notice.split()
+        runs = {tuple(w[i : i + size]) for size in [3 if len(w) < 20 else 5] for i in range(len(w) - size + 1)}
+        size = len(next(iter(runs)))
+        for _ in range(r.randint(0, 2 + len(w) // 20)):
+            at = r.choice([0, len(w) - 1, r.randrange(len(w))])
+            w[at : at + r.randint(0, 1)] = r.choice([[], ["Put"], ["Put"]])
+            w = w or ["Put"]
+        text = [f"x{i}" for i in range(r.randint(0, 50))] + w + [f"y{i}" for i in range(r.randint(0, 50))]
+        held = runs & {tuple(text[i : i + size]) for i in range(len(text) - size + 1)}
+        rows.append((doc_id, " ".join(text)))
+        if len(held) >= 0.8 * len(runs) - 1e-9:
+            expected.add((doc_id, name, round(len(held) / len(runs), 9)))
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), notices).collect()
+    assert {(f.doc_id, f.license, round(f.containment, 9)) for f in found} == expected
+    assert 200 < len(expected) < 500
+
+
 def _made_up_measures(spark, n, lost_percent, strata="'x'"):
     """Counts of ``n`` labelled documents: six rules each lose other good ones, and each catches other bad ones."""
     names = ["n_symbols", "n_repeat_words", "n_dup_lines", "n_capitals", "n_exclamations", "n_separators"]
