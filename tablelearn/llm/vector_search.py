@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from tablelearn.llm.storage import stored
 from tablelearn.sources.tables import read_table
 
-#: Vectors that the partitions are learned from, at most.
-SAMPLE = 6_000
-#: Vectors for each partition, and the most partitions that a sample supports.
-PARTITION_ROWS, MOST_PARTITIONS = 2_500, 64
+#: Vectors that the partitions are learned from, at most, and those that only test the routing.
+SAMPLE, TESTED = 16_000, 1_000
+#: Partitions grow in number with the square root of the table, up to what a sample supports.
+MOST_PARTITIONS = 256
 GRAPH_NEIGHBOURS = 10
 TARGET_RECALL = 0.97
 
@@ -128,15 +128,36 @@ def fit_router(vectors: np.ndarray, neighbours: np.ndarray, part: np.ndarray, pa
     return Router(centre, scale, layers[0], layers[1])
 
 
-def probes_for_recall(router: Router, vectors: np.ndarray, parts: int, recall: float, k: int = 20, queries: int = 1_000) -> int:
-    """Partitions to look into, so that the sample's own neighbours are found."""
-    rows = np.arange(min(queries, len(vectors)))
-    near, ranked = nearest_in_sample(vectors, rows, k), router.ranked(vectors)
-    place = np.argsort(ranked[rows], axis=1)  # rank of each partition for a query
-    depth = place[np.arange(len(rows))[:, None], ranked[:, 0][near]]
+def partition_count(vectors: int) -> int:
+    """Partitions for a table: half the square root of its vectors, so small tables have several too."""
+    return max(1, min(MOST_PARTITIONS, round(vectors**0.5 / 2)))
+
+
+def probes_for_recall(router: Router, vectors: np.ndarray, queries: np.ndarray, parts: int, recall: float, k: int) -> int:
+    """Partitions to look into so that queries the router never saw find a share ``recall`` of their k nearest ``vectors``."""
+    near = np.argpartition(-(queries @ vectors.T), k - 1, axis=1)[:, :k]
+    place = np.argsort(router.ranked(queries), axis=1)  # rank of each partition for a query
+    depth = place[np.arange(len(queries))[:, None], router.ranked(vectors)[:, 0][near]]
     return next((p for p in range(1, parts) if (depth < p).mean() >= recall), parts)
 
 
+def learn_partitions(sample: np.ndarray, total: int, k: int, recall: float) -> tuple[Router, int, int]:
+    """Router, number of partitions and how many of them to search in a table of ``total`` vectors.
+
+    The k nearest in the whole table lie closer than the k nearest in a sample, so
+    the routing is tested on as many neighbours as the sample holds of them.
+    """
+    parts = partition_count(total)
+    if parts == 1:
+        return Router(np.zeros(sample.shape[1]), 1.0, np.zeros((sample.shape[1] + 1, 1)), np.zeros((2, 1))), 1, 1
+    tested = min(TESTED, len(sample) // 5)
+    queries, known = sample[:tested], sample[tested:]
+    graph = nearest_in_sample(known, np.arange(len(known)), GRAPH_NEIGHBOURS)
+    router = fit_router(known, graph, balanced_partitions(known, graph, parts), parts)
+    near = min(len(known), max(1, round(k * len(known) / total)))
+    return router, parts, probes_for_recall(router, known, queries, parts, recall, near)
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array, rows: int) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
@@ -146,10 +167,11 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
     """The k nearest vectors of each query, by largest inner product.
 
     ``vectors`` has vec_id (unique, not null) and embedding; ``is_query`` is SQL
-    that picks the queries, which are compared with all other rows. Vectors that
+    on vec_id that picks the queries, which look among all other rows. Vectors that
     are null or zero, hold a null or non-finite component, or differ in length
-    from most of the others, take no part. Returns query_id, rank (from 1),
-    vec_id and score, ties by smaller vec_id.
+    from most of the others, take no part; an empty table gives no row. Returns
+    query_id, rank (from 1), vec_id and score, ties by smaller vec_id. Repeated
+    vectors count each; other columns are left out.
     """
     spark = vectors.sparkSession
     sound = (
@@ -162,25 +184,23 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
     if common is None:
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("embedding") == common["length"])
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE + TESTED).select("embedding").toArrow()
     sample = _matrix(sample["embedding"], len(sample))
-    parts = int(min(MOST_PARTITIONS, -(-common["count"] // PARTITION_ROWS)))
-    if parts > 1:
-        graph = nearest_in_sample(sample, np.arange(len(sample)), GRAPH_NEIGHBOURS)
-        router = fit_router(sample, graph, balanced_partitions(sample, graph, parts), parts)
-        probes = probes_for_recall(router, sample, parts, recall, k)
-    else:
-        router, probes = Router(np.zeros(common["length"]), 1.0, np.zeros((common["length"] + 1, 1)), np.zeros((2, 1))), 1
+    router, parts, probes = learn_partitions(sample, common["count"], k, recall)
     shared = spark.sparkContext.broadcast(router)
 
     def file(batches):
         for batch in batches:
             if batch.num_rows:
                 ranked = shared.value.ranked(_matrix(batch.column("embedding"), batch.num_rows)).astype(np.int32)
-                yield batch.append_column("parts", pa.array(list(ranked), pa.list_(pa.int32())))
-
-    index = stored(rows.mapInArrow(file, "vec_id long, embedding array<double>, parts array<int>"), "index")
-    candidates = index.select("vec_id", "embedding", F.get("parts", F.lit(0)).alias("part"))
+                asks = batch.column("asks").to_pylist()
+                # Only queries need more than their first partition.
+                routes = pa.array([row if ask else None for row, ask in zip(ranked, asks)], pa.list_(pa.int32()))
+                yield batch.drop_columns(["asks"]).append_column("part", pa.array(ranked[:, 0])).append_column("parts", routes)
+
+    rows = rows.withColumn("asks", F.coalesce(F.expr(is_query), F.lit(False)))
+    index = stored(rows.mapInArrow(file, "vec_id long, embedding array<double>, part int, parts array<int>"), "index")
+    candidates = index.select("vec_id", "embedding", "part")
     sizes = {r["part"]: r["count"] for r in candidates.groupBy("part").count().collect()}
     held = F.array(*[F.lit(sizes.get(p, 0)) for p in range(parts)])
     # Partitions in turn until there are enough of them and enough vectors in them.
@@ -191,7 +211,7 @@ def nearest_vectors(vectors: DataFrame, is_query: str, k: int = 20, recall: floa
         ),
         lambda a: a["n"],
     )
-    routed = index.where(is_query).select(F.col("vec_id").alias("query_id"), "embedding", F.explode(F.slice("parts", F.lit(1), enough)).alias("part"))
+    routed = index.where("parts is not null").select(F.col("vec_id").alias("query_id"), "embedding", F.explode(F.slice("parts", F.lit(1), enough)).alias("part"))
     loads = {r["part"]: r["count"] for r in routed.groupBy("part").count().collect()}
 
     def dealt(df: DataFrame, key: str, own: dict[int, int], size: int, others: dict[int, int], other_size: int, names: tuple[str, str]) -> DataFrame:

@@ -69,7 +69,6 @@ def test_layouts_are_told_apart_by_their_fields(spark):
 
 
 def test_neighbours_against_all_vectors(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "PARTITION_ROWS", 150)
     monkeypatch.setattr(vector_search, "CANDIDATE_BLOCK", 40)
     r = np.random.default_rng(2)
     points = (r.normal(0, 1, (12, 16))[r.integers(0, 12, 900)] + r.normal(0, 0.4, (900, 16))).astype(np.float32)
@@ -90,5 +89,24 @@ def test_neighbours_against_all_vectors(spark, monkeypatch):
         assert np.allclose([x.score for x in near], scores[[x.vec_id for x in near]], rtol=1e-12)
         found += len({x.vec_id for x in near} & set(best.tolist()))
     assert found >= 0.9 * 20 * len(got)
+    assert vector_search.partition_count(900) == 15
     few = vector_search.nearest_vectors(df.where("vec_id < 5"), "vec_id % 20 = 0").collect()
     assert len(few) == 4 and vector_search.nearest_vectors(df.where("false"), "vec_id % 20 = 0").count() == 0
+
+
+def test_few_partitions_hold_the_nearest_vectors():
+    """Made-up vectors around 300 centres; the sample is a tenth of them."""
+    r = np.random.default_rng(4)
+    points = r.normal(0, 1, (300, 24))[r.integers(0, 300, 30_000)] + r.normal(0, 0.3, (30_000, 24))
+    router, parts, probes = vector_search.learn_partitions(points[:3_000], len(points), 20, 0.97)
+    queries, ranked = points[-500:], router.ranked(points)
+    near = np.argsort(-(queries @ points.T), axis=1)[:, :20]
+    searched = np.zeros((500, parts), dtype=bool)
+    np.put_along_axis(searched, ranked[-500:, :probes], True, axis=1)
+    assert np.take_along_axis(searched, ranked[:, 0][near], axis=1).mean() >= 0.9
+    assert searched[:, ranked[:, 0]].mean() < 0.25
+
+
+def test_archives_on_object_stores():
+    assert warc.arrow_address("s3a://bucket/a b") == "s3://bucket/a b" and warc.arrow_address("s3n://b/c") == "s3://b/c"
+    assert warc.arrow_address("file:/tmp/x") == "file:///tmp/x" and warc.arrow_address("/tmp/s3a://x") == "/tmp/s3a://x"
