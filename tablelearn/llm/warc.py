@@ -37,9 +37,18 @@ _MAGIC = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def arrow_address(path: str) -> str:
+    """A path as Spark writes it, in the spelling that Arrow's file systems take."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path))
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it, with or without a scheme."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """The file system of a path as Spark writes it, with or without a scheme.
+
+    On S3 the tasks sign in as Arrow does, by environment variables or the
+    machine's role; Spark's own ``fs.s3a`` settings do not reach them.
+    """
+    return fs.FileSystem.from_uri(arrow_address(path))
 
 
 def record_bytes(key: int, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
