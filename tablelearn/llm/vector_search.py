@@ -46,16 +46,18 @@ class Router:
         return np.argsort(-(inner @ self.output), axis=1, kind="stable")
 
 
-def nearest_in_sample(vectors: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
-    """Rows of the k largest inner products with each query row, itself left out."""
-    k = min(k, len(vectors) - 1)
-    found = []
-    for at in range(0, len(queries), 512):
-        rows = queries[at : at + 512]
-        scores = vectors[rows] @ vectors.T
-        scores[np.arange(len(rows)), rows] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
-    return np.concatenate(found)
+def nearest_in_sample(vectors: np.ndarray, queries: np.ndarray, k: int, own: bool = False) -> np.ndarray:
+    """Rows of the k largest inner products with each query; with ``own``, query i is row i and left out.
+
+    Few queries are compared at a time, as this runs on the driver.
+    """
+    found = np.zeros((len(queries), min(k, len(vectors) - own)), dtype=np.int64)
+    for at in range(0, len(queries), 64):
+        scores = queries[at : at + 64] @ vectors.T
+        if own:
+            scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
+        found[at : at + 64] = np.argpartition(scores, -found.shape[1], axis=1)[:, -found.shape[1] :]
+    return found
 
 
 def balanced_partitions(vectors: np.ndarray, neighbours: np.ndarray, parts: int, rounds: int = 12) -> np.ndarray:
@@ -106,7 +108,7 @@ def fit_router(vectors: np.ndarray, neighbours: np.ndarray, part: np.ndarray, pa
     random = np.random.default_rng(5)
     centre, scale = vectors.mean(axis=0), float(vectors.std()) or 1.0
     x = np.hstack([(vectors - centre) / scale, np.ones((len(vectors), 1))])
-    goal = np.zeros((len(vectors), parts))
+    goal = np.zeros((len(vectors), parts), dtype=np.float32)
     np.add.at(goal, (np.repeat(np.arange(len(vectors)), neighbours.shape[1]), part[neighbours].ravel()), 1.0)
     goal[np.arange(len(vectors)), part] += 1
     goal /= goal.sum(axis=1, keepdims=True)
@@ -135,9 +137,10 @@ def partition_count(vectors: int) -> int:
 
 def probes_for_recall(router: Router, vectors: np.ndarray, queries: np.ndarray, parts: int, recall: float, k: int) -> int:
     """Partitions to look into so that queries the router never saw find a share ``recall`` of their k nearest ``vectors``."""
-    near = np.argpartition(-(queries @ vectors.T), k - 1, axis=1)[:, :k]
+    near = nearest_in_sample(vectors, queries, k)
+    filed = np.concatenate([router.ranked(vectors[at : at + 1024])[:, 0] for at in range(0, len(vectors), 1024)])
     place = np.argsort(router.ranked(queries), axis=1)  # rank of each partition for a query
-    depth = place[np.arange(len(queries))[:, None], router.ranked(vectors)[:, 0][near]]
+    depth = place[np.arange(len(queries))[:, None], filed[near]]
     return next((p for p in range(1, parts) if (depth < p).mean() >= recall), parts)
 
 
@@ -152,7 +155,7 @@ def learn_partitions(sample: np.ndarray, total: int, k: int, recall: float) -> t
         return Router(np.zeros(sample.shape[1]), 1.0, np.zeros((sample.shape[1] + 1, 1)), np.zeros((2, 1))), 1, 1
     tested = min(TESTED, len(sample) // 5)
     queries, known = sample[:tested], sample[tested:]
-    graph = nearest_in_sample(known, np.arange(len(known)), GRAPH_NEIGHBOURS)
+    graph = nearest_in_sample(known, known, GRAPH_NEIGHBOURS, own=True)
     router = fit_router(known, graph, balanced_partitions(known, graph, parts), parts)
     near = min(len(known), max(1, round(k * len(known) / total)))
     return router, parts, probes_for_recall(router, known, queries, parts, recall, near)
