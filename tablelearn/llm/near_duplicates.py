@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
@@ -138,10 +138,13 @@ def _candidate_sets(docs: DataFrame, size: int, wanted) -> DataFrame:
 
 
 def _mixed(postings: DataFrame, label: str) -> DataFrame:
-    """Postings of the tokens whose postings have more than one value of ``label``."""
-    token = Window.partitionBy("token")
-    ends = postings.withColumn("low", F.min(label).over(token)).withColumn("high", F.max(label).over(token))
-    return ends.where("low <> high").drop("low", "high")
+    """Postings of the tokens whose postings have more than one value of ``label``, with their number m.
+
+    The tokens are counted before the shuffle and joined back, so the postings of
+    a frequent one may be split over tasks.
+    """
+    ends = postings.groupBy("token").agg(F.min(label).alias("low"), F.max(label).alias("high"), F.count(F.lit(1)).alias("m"))
+    return postings.join(ends.where("low <> high").select("token", "m"), "token")
 
 
 def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFrame:
@@ -183,6 +186,8 @@ def _filtered_pairs(postings: DataFrame, percent: int, one_each: bool) -> DataFr
             i = i[i + step < len(table)]
             j = i + step
             together = (token[i] == token[j]) & (row[i] == row[j]) & (column[i] == column[j])
+            # Sets rise in size within a cell: once one is too large, so are all after it.
+            together &= 100 * n[i] >= percent * n[j]
             i, j = i[together], j[together]
             if not len(i):
                 return
@@ -277,8 +282,8 @@ def near_duplicate_components(
     )
 
     postings = entries.where("prefix is not null").select("set_id", F.posexplode("prefix").alias("at", "token"))
-    shared = _mixed(postings, "set_id").distinct()
-    met = stored(shared.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy("token"))), "postings")
+    # Written before equal sets of several tasks become one: a split token would be put together again for that.
+    met = stored(stored(_mixed(postings, "set_id"), "shared").distinct(), "postings")
     sized = first.select("set_id", "node", F.col("n_shingles").alias("n"), "map")
 
     def nodes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -297,7 +302,7 @@ def near_duplicate_components(
     links = linked(pairs)
     parts = stored(connected_components(links), "components")
     labels = first.join(parts, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
-    apart = _mixed(met.join(labels, "set_id"), "component")
+    apart = _mixed(met.drop("m").join(labels, "set_id"), "component")
     rest = _close_pairs(_filtered_pairs(apart.join(sized, "set_id"), percent, one_each=False), first, percent)
     more = linked(stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs"))
     parts = connected_components(

@@ -133,6 +133,18 @@ def test_positions_follow_the_schedule():
         mixing.schedule_segments([(0.0, 1.0), (0.9, 1.0)])
 
 
+def test_many_pages_from_one_template(spark, monkeypatch):
+    """Made-up pages with a long common passage; of every ten, two differ in one word."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 500)
+    r = random.Random(6)
+    passage, rows = words(r, 60), []
+    for i in range(3_000):
+        own = f"page{i} {words(r, 20 + i % 90)}" if i % 10 != 1 else rows[-1][1].removeprefix(passage).strip() + " more"
+        rows.append((i, f"{passage} {own}"))
+    got = {x.doc_id: x.component_id for x in near_duplicates.near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - (i % 10 == 1) for i in range(3_000)}
+
+
 def test_license_notices_are_found(spark):
     """Made-up texts around real notices; one notice is cut too short to count."""
     filler = " ".join(f"w{i}" for i in range(500))
