@@ -72,6 +72,19 @@ def test_group_mean_falls_back_to_overall_mean(spark, frontage):
     assert dict(model.transform(score).dtypes)["f"] == "double"
 
 
+def test_rows_do_not_move_to_meet_their_group_mean(spark, frontage):
+    train, score = frontage
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As if the size of the means were guessed from a large table.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        filled = GroupMeanImputer(inputCol="f", groupCol="n").fit(train).transform(score)
+        assert "hashpartitioning" not in filled._jdf.queryExecution().executedPlan().toString()
+        assert filled.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_group_mean_drop_mode_loses_unmatched_rows(spark, frontage):
     train, score = frontage
     model = GroupMeanImputer(inputCol="f", groupCol="n", unmatched="drop").fit(train)
