@@ -149,3 +149,15 @@ def test_forest_rows_are_dealt_evenly_whatever_their_copies_and_layout(spark, da
         trees.append(forest.fit(packed).toDebugString.split("\n", 1)[1])
         packed.unpersist()
     assert trees[0] == trees[1]
+
+
+def test_forest_partitions_stay_few_on_larger_tables(spark):
+    """Each partition sends statistics for every tree node, so ten times the rows must not mean ten times the partitions."""
+    counts = []
+    for n in (15_000, 150_000):
+        rows = spark.range(n).select((F.col("id") % 10).cast("double").alias("label"), F.col("id").cast("int").alias("x"))
+        packed = D.pack_features(rows, ["x"], ["label"])
+        assert packed.count() == n
+        counts.append(packed.rdd.getNumPartitions())
+        packed.unpersist()
+    assert counts[0] == counts[1]
