@@ -161,3 +161,15 @@ def test_forest_partitions_stay_few_on_larger_tables(spark):
         counts.append(packed.rdd.getNumPartitions())
         packed.unpersist()
     assert counts[0] == counts[1]
+
+
+def test_forest_partitions_are_few_once_trees_have_many_nodes(spark):
+    """Statistics for every tree node come from each partition: 16 of them made deep forests three times slower."""
+    counts = []
+    for n in (6_000, 12_000):
+        rows = spark.range(n).select((F.col("id") % 10).cast("double").alias("label"), F.col("id").cast("int").alias("x"))
+        packed = D.pack_features(rows, ["x"], ["label"])
+        assert packed.count() == n
+        counts.append(packed.rdd.getNumPartitions())
+        packed.unpersist()
+    assert counts == [16, 4]
